@@ -117,3 +117,59 @@ def unknown_league_report(
 def unknown_league_report_job(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
     return unknown_league_report(t.fixtures, t.match_results, t.elo_intervals, t.league_catalog)
+
+
+# Reference SQL (DuckDB, tables as views of their own names) stating what the
+# jobs above return; the tests compare each job with it.
+MONTH_NUMBERS_SQL = (
+    "(VALUES ('Jan',1),('Feb',2),('Mar',3),('Apr',4),('May',5),('Jun',6),"
+    "('Jul',7),('Aug',8),('Sep',9),('Oct',10),('Nov',11),('Dec',12))"
+)
+
+LEAGUE_DIMENSION_SQL = f"""
+WITH merged AS (
+  SELECT league, provider, source_id,
+         max(season_start) AS season_start, max(season_end) AS season_end, max(season_code) AS season_code
+  FROM league_catalog WHERE league IS NOT NULL GROUP BY league, provider, source_id
+), months(m, n) AS {MONTH_NUMBERS_SQL}
+SELECT g.league, g.provider, g.source_id, g.season_start, g.season_end, g.season_code,
+  CASE WHEN g.season_code = 'single-year' THEN 'single-year'
+       WHEN g.season_code = 'multi-year' THEN 'split-year'
+       WHEN coalesce(e.n, 5) < coalesce(s.n, 8) THEN 'split-year'
+       ELSE 'single-year' END AS style
+FROM merged g LEFT JOIN months s ON s.m = g.season_start LEFT JOIN months e ON e.m = g.season_end
+"""
+
+PROVIDER_LEAGUE_LIST_SQL = """
+SELECT provider, league,
+  CASE WHEN strpos(league, '-') > 0 THEN substr(league, 1, strpos(league, '-') - 1) ELSE league END AS region,
+  min(source_id) AS source_id, count(DISTINCT source_id) AS n_source_ids
+FROM league_catalog GROUP BY provider, league
+"""
+
+TEAM_ALIAS_MAP_SQL = """
+SELECT alias, arg_max(team, (list_pos, team)) AS team
+FROM team_aliases WHERE alias IS NOT NULL AND team IS NOT NULL GROUP BY alias
+"""
+
+TEAM_NAME_RESOLUTION_SQL = f"""
+WITH amap AS ({TEAM_ALIAS_MAP_SQL}),
+names AS (
+  SELECT home_team AS spelling FROM fixtures UNION ALL SELECT away_team FROM fixtures
+  UNION ALL SELECT home_team FROM match_results UNION ALL SELECT away_team FROM match_results
+)
+SELECT n.spelling, coalesce(a.team, n.spelling) AS canonical, a.team IS NOT NULL AS was_alias, count(*) AS n_rows
+FROM names n LEFT JOIN amap a ON a.alias = n.spelling
+WHERE n.spelling IS NOT NULL GROUP BY n.spelling, a.team
+"""
+
+UNKNOWN_LEAGUE_REPORT_SQL = """
+WITH ids AS (
+  SELECT 'fixtures' AS source_table, provider, league_source AS source_id FROM fixtures
+  UNION ALL SELECT 'match_results', 'results_csv', div FROM match_results
+  UNION ALL SELECT 'elo_intervals', 'elo', country || '_' || CAST(level AS VARCHAR) FROM elo_intervals
+)
+SELECT source_table, provider, source_id, count(*) AS n_rows FROM ids i
+WHERE NOT EXISTS (SELECT 1 FROM league_catalog c WHERE c.provider = i.provider AND c.source_id = i.source_id)
+GROUP BY source_table, provider, source_id
+"""
