@@ -32,8 +32,10 @@ def _norm(v):
         if v is pd.NaT:
             return None
         v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
-        return v.isoformat()
+        v = v.to_pydatetime()
     if hasattr(v, "isoformat"):
+        if hasattr(v, "hour") and (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0):
+            return v.date().isoformat()
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
