@@ -20,10 +20,21 @@ from pitchframe.plans.seasons import season_code_normalize, with_league_and_seas
 from pitchframe.sources.tables import Landing
 
 
+def filled_count(df: DataFrame) -> F.Column:
+    """Number of non-null fields of a row."""
+    return sum(F.col(c).isNotNull().cast("int") for c in df.columns)
+
+
 def provider_games(fixtures: DataFrame, provider: str, earliest: bool = False) -> DataFrame:
-    """One landed row per game of one provider: the latest landing (or the earliest)."""
+    """One landed row per game of one provider: the latest landing (or the earliest).
+
+    Two different rows landed at the same time for one game are resolved in
+    favour of the more complete one (more fields filled).
+    """
     rows = fixtures.filter(F.col("provider") == provider)
-    return latest_per_key(rows, ["game_id"], ["fetched_at"], earliest=earliest)
+    when = -F.unix_micros("fetched_at") if earliest else F.unix_micros("fetched_at")
+    rows = rows.withColumn("_filled", filled_count(rows))
+    return latest_per_key(rows, ["game_id"], [when, "_filled"]).drop("_filled")
 
 
 def _keyed(games: DataFrame, league_catalog: DataFrame, team_aliases: DataFrame, date: str) -> DataFrame:
@@ -291,3 +302,135 @@ def alias_team_selection_job(spark: SparkSession, root: str, team: str | None =
     t = Landing(spark, root)
     team = team or default_selected_team(spark, root)
     return alias_team_selection(t.fixtures, requested_team_names(spark, team, t.team_aliases))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+def _provider_rows_sql(provider: str, earliest: bool = False, date_expr: str = "NULL") -> str:
+    from pitchframe.plans.catalog import TEAM_ALIAS_MAP_SQL
+    from pitchframe.plans.seasons import KICKOFF_UTC_SQL, _league_lookup_sql, season_code_sql
+
+    order = "fetched_at ASC" if earliest else "fetched_at DESC"
+    cols = ("provider", "game_id", "league_source", "season_text", "kickoff", "round", "home_team_id", "home_team",
+            "away_team_id", "away_team", "status_code", "home_score", "away_score", "home_xg", "away_xg", "fetched_at")
+    filled = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in cols)
+    return f"""
+WITH one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY {order}, {filled} DESC) AS rn
+                 FROM fixtures WHERE provider = '{provider}') WHERE rn = 1
+), amap AS ({TEAM_ALIAS_MAP_SQL}), lk AS {_league_lookup_sql()},
+keyed AS (
+  SELECT o.*, lk.league, lk.style AS _style,
+    {season_code_sql('o.season_text', 'lk.style', 'o.provider')} AS season,
+    {KICKOFF_UTC_SQL.replace('kickoff', 'o.kickoff')} AS _utc,
+    coalesce(h.team, o.home_team) AS home_c, coalesce(a.team, o.away_team) AS away_c
+  FROM one o LEFT JOIN lk ON lk.provider = o.provider AND lk.source_id = o.league_source
+  LEFT JOIN amap h ON h.alias = o.home_team LEFT JOIN amap a ON a.alias = o.away_team
+), dated AS (SELECT *, {date_expr} AS date FROM keyed)
+SELECT *, CASE WHEN date IS NULL THEN home_c || '-' || away_c
+               ELSE strftime(date, '%Y-%m-%d') || ' ' || home_c || '-' || away_c END AS game
+FROM dated
+"""
+
+
+ZONELESS_SQL = (
+    "CASE WHEN regexp_full_match(kickoff, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_strptime(kickoff, '%Y-%m-%d %H:%M:%S') END"
+)
+
+XG_SCHEDULE_SQL = f"""
+SELECT league, season, game, game_id, date, home_team_id, home_c AS home_team, away_team_id, away_c AS away_team,
+  home_score AS home_goals, away_score AS away_goals,
+  TRY_CAST(trim(home_xg) AS DOUBLE) AS home_xg, TRY_CAST(trim(away_xg) AS DOUBLE) AS away_xg,
+  status_code = 100 AS is_result,
+  coalesce(home_xg IS NOT NULL AND home_xg <> '0', FALSE) OR coalesce(away_xg IS NOT NULL AND away_xg <> '0', FALSE) AS has_data
+FROM ({_provider_rows_sql('xg', date_expr=ZONELESS_SQL.replace('kickoff', 'kickoff'))})
+"""
+
+SCORES_SCHEDULE_SQL = f"""
+SELECT league, season, game, game_id, round, round AS week, date, home_c AS home_team, away_c AS away_team,
+  CASE WHEN status_code = 100 THEN home_score END AS home_score,
+  CASE WHEN status_code = 100 THEN away_score END AS away_score
+FROM ({_provider_rows_sql('scores', date_expr='_utc')}) WHERE status_code IN (100, 0)
+"""
+
+EVENTS_SCHEDULE_SQL = f"""
+SELECT league, season, game, game_id, date, home_team_id, home_c AS home_team, away_team_id, away_c AS away_team,
+  home_score, away_score, status_code
+FROM ({_provider_rows_sql('event_feed', earliest=True, date_expr='_utc')})
+"""
+
+REFERENCE_SCHEDULE_SQL = f"""
+SELECT league, season, game, game_id, date, home_c AS home_team, away_c AS away_team, home_score, away_score,
+  TRY_CAST(trim(home_xg) AS DOUBLE) AS home_xg, TRY_CAST(trim(away_xg) AS DOUBLE) AS away_xg
+FROM ({_provider_rows_sql('ref_stats', date_expr='CAST(_utc AS DATE)')})
+"""
+
+SPORTS_SCHEDULE_SQL = f"""
+WITH r AS ({_provider_rows_sql('sports', date_expr='_utc')}),
+s AS (
+  SELECT *, CASE WHEN month(date) >= 7 THEN year(date) ELSE year(date) - 1 END AS sy FROM r
+  WHERE date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
+)
+SELECT league,
+  CASE WHEN coalesce(_style, 'split-year') = 'single-year' THEN CAST(sy AS VARCHAR)
+       ELSE lpad(CAST(sy % 100 AS VARCHAR), 2, '0') || lpad(CAST((sy + 1) % 100 AS VARCHAR), 2, '0') END AS season,
+  game, game_id, league_source AS league_id, date, home_c AS home_team, away_c AS away_team
+FROM s
+"""
+
+
+def _provider_seasons_sql(provider: str, by_text: bool) -> str:
+    from pitchframe.plans.seasons import SEASON_CODE_NORMALIZE_SQL
+
+    keys = "n.league, n.season, n.season_text" if by_text else "n.league, n.season"
+    return f"""
+SELECT {keys}, count(DISTINCT f.game_id) AS n_games
+FROM fixtures f JOIN ({SEASON_CODE_NORMALIZE_SQL}) n
+  ON n.provider = f.provider AND n.league_source = f.league_source AND n.season_text = f.season_text
+WHERE f.provider = '{provider}' AND n.league IS NOT NULL AND n.season IS NOT NULL
+GROUP BY {keys}
+"""
+
+
+XG_SEASONS_SQL = _provider_seasons_sql("xg", by_text=False)
+SCORES_SEASONS_SQL = _provider_seasons_sql("scores", by_text=True)
+
+TEAM_XG_TABLE_SQL = f"""
+WITH s AS (SELECT * FROM ({XG_SCHEDULE_SQL}) WHERE is_result),
+t AS (
+  SELECT league, season, home_team AS team, home_goals AS gf, away_goals AS ga, home_xg AS xf, away_xg AS xa FROM s
+  UNION ALL SELECT league, season, away_team, away_goals, home_goals, away_xg, home_xg FROM s
+)
+SELECT league, season, team, count(*) AS played, sum(gf) AS goals_for, sum(ga) AS goals_against,
+  sum(CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END) AS points,
+  sum(xf) AS xg_for, sum(xa) AS xg_against, sum(xf) - sum(xa) AS xg_diff
+FROM t GROUP BY league, season, team
+"""
+
+
+def _cross_provider_sql() -> str:
+    from pitchframe.plans.results import MATCH_RESULTS_TABLE_SQL
+
+    sports_scores = (
+        "(SELECT game_id, home_score, away_score FROM (SELECT *, row_number() OVER "
+        "(PARTITION BY game_id ORDER BY fetched_at DESC) AS rn FROM fixtures WHERE provider = 'sports') WHERE rn = 1)"
+    )
+    return f"""
+WITH k AS (
+  SELECT game, 'results_csv' AS source, home_goals AS hg, away_goals AS ag FROM ({MATCH_RESULTS_TABLE_SQL})
+  UNION ALL SELECT game, 'xg', home_goals, away_goals FROM ({XG_SCHEDULE_SQL})
+  UNION ALL SELECT game, 'scores', home_score, away_score FROM ({SCORES_SCHEDULE_SQL})
+  UNION ALL SELECT s.game, 'sports', x.home_score, x.away_score FROM ({SPORTS_SCHEDULE_SQL}) s
+    LEFT JOIN {sports_scores} x ON x.game_id = s.game_id
+  UNION ALL SELECT game, 'event_feed', home_score, away_score FROM ({EVENTS_SCHEDULE_SQL})
+  UNION ALL SELECT game, 'ref_stats', home_score, away_score FROM ({REFERENCE_SCHEDULE_SQL})
+)
+SELECT game, CAST(count(DISTINCT source) AS INTEGER) AS n_providers, list_sort(list(DISTINCT source)) AS providers,
+  count(*) AS n_rows,
+  CASE WHEN count(DISTINCT CASE WHEN hg IS NOT NULL AND ag IS NOT NULL THEN (hg, ag) END) = 0 THEN NULL
+       ELSE count(DISTINCT CASE WHEN hg IS NOT NULL AND ag IS NOT NULL THEN (hg, ag) END) = 1 END AS scores_agree
+FROM k WHERE game IS NOT NULL GROUP BY game
+"""
+
+
+CROSS_PROVIDER_GAMES_SQL = _cross_provider_sql()
