@@ -262,3 +262,82 @@ def pre_match_elo(
 def pre_match_elo_job(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
     return pre_match_elo(t.fixtures, t.elo_intervals, t.team_aliases)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+def elo_by_date_sql(as_of: dt.date = DEFAULT_AS_OF) -> str:
+    from pitchframe.plans.seasons import _league_lookup_sql
+
+    return f"""
+WITH c AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY club ORDER BY fetched_at DESC, elo DESC) AS rn
+                 FROM elo_intervals WHERE from_date <= DATE '{as_of}' AND to_date >= DATE '{as_of}') WHERE rn = 1
+), lk AS (SELECT source_id, league FROM {_league_lookup_sql()} WHERE provider = 'elo')
+SELECT c.club AS team, TRY_CAST(trim(c.rank) AS INTEGER) AS rank, c.country, c.level, c.elo,
+  c.from_date AS "from", c.to_date AS "to", lk.league
+FROM c LEFT JOIN lk ON lk.source_id = c.country || '_' || CAST(c.level AS VARCHAR)
+"""
+
+
+ELO_BY_DATE_SQL = elo_by_date_sql()
+
+CLUB_HISTORIES_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY club, from_date ORDER BY fetched_at DESC, elo DESC) AS rn
+               FROM elo_intervals) WHERE rn = 1
+"""
+
+
+def elo_rolling_mean_sql(n: int = 100) -> str:
+    return f"""
+SELECT club AS team, from_date AS "from", elo,
+  CASE WHEN count(elo) OVER w = {n} THEN avg(elo) OVER w END AS rolling_elo
+FROM ({CLUB_HISTORIES_SQL})
+WINDOW w AS (PARTITION BY club ORDER BY from_date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)
+"""
+
+
+ELO_ROLLING_MEAN_SQL = elo_rolling_mean_sql()
+
+
+def top_teams_elo_sql(as_of: dt.date = DEFAULT_AS_OF, k: int = 5) -> str:
+    return f"""
+WITH top AS (
+  SELECT team, CAST(row_number() OVER (ORDER BY elo DESC, team ASC) AS INTEGER) AS top_rank
+  FROM ({elo_by_date_sql(as_of)}) ORDER BY elo DESC, team ASC LIMIT {k}
+)
+SELECT h.club AS team, t.top_rank, h.from_date AS "from", h.to_date AS "to", h.elo
+FROM ({CLUB_HISTORIES_SQL}) h JOIN top t ON t.team = h.club
+"""
+
+
+TOP_TEAMS_ELO_SQL = top_teams_elo_sql()
+
+
+def _pre_match_elo_sql() -> str:
+    from pitchframe.plans.catalog import TEAM_ALIAS_MAP_SQL
+    from pitchframe.plans.seasons import KICKOFF_UTC_SQL
+
+    return f"""
+WITH g AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY provider, game_id ORDER BY fetched_at DESC) AS rn
+                 FROM fixtures) WHERE rn = 1
+), amap AS ({TEAM_ALIAS_MAP_SQL}),
+k AS (
+  SELECT g.provider, g.game_id, CAST({KICKOFF_UTC_SQL.replace('kickoff', 'g.kickoff')} AS DATE) AS date,
+    coalesce(h.team, g.home_team) AS home_team, coalesce(a.team, g.away_team) AS away_team
+  FROM g LEFT JOIN amap h ON h.alias = g.home_team LEFT JOIN amap a ON a.alias = g.away_team
+), side AS (
+  SELECT k.provider, k.game_id, e.club, arg_max(e.elo, (e.fetched_at, e.elo)) AS elo, TRUE AS is_home
+  FROM k JOIN elo_intervals e ON e.club = k.home_team AND k.date BETWEEN e.from_date AND e.to_date GROUP BY ALL
+  UNION ALL
+  SELECT k.provider, k.game_id, e.club, arg_max(e.elo, (e.fetched_at, e.elo)), FALSE
+  FROM k JOIN elo_intervals e ON e.club = k.away_team AND k.date BETWEEN e.from_date AND e.to_date GROUP BY ALL
+)
+SELECT k.provider, k.game_id, k.date, k.home_team, k.away_team, h.elo AS home_elo, a.elo AS away_elo,
+  h.elo - a.elo AS elo_diff
+FROM k LEFT JOIN side h ON h.provider = k.provider AND h.game_id = k.game_id AND h.is_home
+LEFT JOIN side a ON a.provider = k.provider AND a.game_id = k.game_id AND NOT a.is_home
+"""
+
+
+PRE_MATCH_ELO_SQL = _pre_match_elo_sql()

@@ -300,3 +300,71 @@ def match_loader_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return match_loader_summary(
         match_loader_tables(t.match_events, t.match_heads, t.fixtures, t.league_catalog, t.team_aliases)
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+NEWEST_SNAPSHOT_SQL = """
+SELECT * FROM (
+  SELECT e.*, row_number() OVER (PARTITION BY e.game_id, e.id ORDER BY e.x) AS _dup
+  FROM match_events e
+  JOIN (SELECT game_id, max(fetched_at) AS fetched_at FROM match_events GROUP BY game_id) n
+    ON n.game_id = e.game_id AND n.fetched_at = e.fetched_at
+) WHERE _dup = 1
+"""
+
+RAW_EVENT_SNAPSHOTS_SQL = f"""
+SELECT game_id,
+  CAST(row_number() OVER (PARTITION BY game_id ORDER BY expanded_minute, second NULLS FIRST, id) - 1 AS INTEGER) AS pos,
+  fetched_at, id, type, expanded_minute, second
+FROM ({NEWEST_SNAPSHOT_SQL})
+"""
+
+TEAM_EVENT_SUMMARY_SQL = f"""
+SELECT game_id, team_id, type, count(*) AS n_events,
+  sum(CASE WHEN outcome_type = 'Successful' THEN 1 ELSE 0 END) AS n_successful,
+  sum(CASE WHEN outcome_type = 'Successful' THEN 1 ELSE 0 END) / count(*) AS success_pct
+FROM ({NEWEST_SNAPSHOT_SQL}) GROUP BY game_id, team_id, type
+"""
+
+EVENT_VALUE_COLUMNS = (
+    "event_id", "minute", "second", "expanded_minute", "period", "type", "outcome_type", "card_type", "team_id",
+    "player_id", "x", "y", "end_x", "end_y", "goal_mouth_y", "goal_mouth_z", "is_touch", "is_shot", "is_goal",
+    "related_event_id", "related_player_id", "qualifiers",
+)
+
+EVENT_POLL_CHANGES_SQL = f"""
+WITH polls AS (
+  SELECT game_id, fetched_at, lead(fetched_at) OVER (PARTITION BY game_id ORDER BY fetched_at) AS next_at
+  FROM (SELECT DISTINCT game_id, fetched_at FROM match_events)
+), cur AS (
+  SELECT e.* FROM match_events e JOIN polls p ON p.game_id = e.game_id AND p.next_at IS NOT NULL
+    AND e.fetched_at IN (SELECT next_at FROM polls q WHERE q.game_id = e.game_id)
+), prev AS (
+  SELECT p.next_at AS fetched_at, e.* EXCLUDE (fetched_at) FROM match_events e
+  JOIN polls p ON p.game_id = e.game_id AND p.fetched_at = e.fetched_at WHERE p.next_at IS NOT NULL
+), c AS (SELECT DISTINCT * FROM cur), pv AS (SELECT DISTINCT * FROM prev)
+SELECT coalesce(c.game_id, pv.game_id) AS game_id, coalesce(c.fetched_at, pv.fetched_at) AS fetched_at,
+  coalesce(c.id, pv.id) AS id,
+  CASE WHEN pv.id IS NULL THEN 'added' WHEN c.id IS NULL THEN 'deleted' ELSE 'changed' END AS change
+FROM c FULL OUTER JOIN pv ON c.game_id = pv.game_id AND c.fetched_at = pv.fetched_at AND c.id = pv.id
+WHERE pv.id IS NULL OR c.id IS NULL
+   OR {' OR '.join(f'c.{col} IS DISTINCT FROM pv.{col}' for col in EVENT_VALUE_COLUMNS)}
+"""
+
+MATCH_PLAYER_DIRECTORY_SQL = """
+WITH head AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) AS rn FROM match_heads)
+  WHERE rn = 1
+), listed AS (
+  SELECT game_id, fetched_at, p.player_id AS player_id, max(p.name) AS name
+  FROM (SELECT game_id, fetched_at, unnest(player_names) AS p FROM head) GROUP BY ALL
+), counts AS (
+  SELECT e.game_id, e.player_id, e.team_id, count(*) AS n FROM match_events e
+  JOIN head h ON h.game_id = e.game_id AND h.fetched_at = e.fetched_at
+  WHERE e.player_id IS NOT NULL GROUP BY ALL
+), team AS (
+  SELECT game_id, player_id, arg_max(team_id, (n, -team_id)) AS team_id FROM counts GROUP BY ALL
+)
+SELECT l.game_id, l.player_id, l.name, t.team_id FROM listed l
+LEFT JOIN team t ON t.game_id = l.game_id AND t.player_id = l.player_id
+"""

@@ -270,3 +270,34 @@ def reference_match_events(html_pages: DataFrame, team_aliases: DataFrame) -> Da
 def reference_match_events_job(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
     return reference_match_events(t.html_pages, t.team_aliases)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+PAGE_STATUS_SQL = """(CASE
+  WHEN html IS NULL OR trim(regexp_replace(html, '\\s+', ' ', 'g')) IN ('', 'null') THEN 'empty'
+  WHEN strpos(lower(html), 'just a moment') > 0 OR strpos(lower(html), 'checking your browser') > 0
+       OR strpos(lower(html), 'rate limited') > 0 THEN 'blocked'
+  WHEN strpos(path, '/match_') > 0
+       AND NOT regexp_matches(html, 'class\\s*=\\s*["'']([^"'']*\\s)?scorebox(\\s[^"'']*)?["'']') THEN 'no_content'
+  ELSE 'ok' END)"""
+
+PAGE_TRIAGE_SQL = f"SELECT page_id, path, fetched_at, {PAGE_STATUS_SQL} AS status FROM html_pages"
+
+
+def stale_payloads_sql(as_of: dt.datetime = DEFAULT_AS_OF, max_age_days: int = DEFAULT_MAX_AGE_DAYS) -> str:
+    stamp = as_of.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    return f"""
+WITH n AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY fetched_at DESC, page_id DESC) AS rn
+                 FROM html_pages) WHERE rn = 1
+), r AS (
+  SELECT path, page_id, fetched_at,
+    CASE WHEN {PAGE_STATUS_SQL} IN ('empty', 'blocked') THEN {PAGE_STATUS_SQL}
+         WHEN fetched_at < TIMESTAMPTZ '{stamp}+00' - INTERVAL {max_age_days} DAY THEN 'stale' END AS reason
+  FROM n
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+
+STALE_PAYLOADS_SQL = stale_payloads_sql()

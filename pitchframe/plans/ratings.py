@@ -223,3 +223,57 @@ def team_ratings(rating_cells: DataFrame) -> DataFrame:
 
 def team_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     return team_ratings(Landing(spark, root).rating_cells)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+RATING_VERSIONS_SQL = """
+SELECT version_id, count(DISTINCT player_id) AS n_players, count(DISTINCT team_id) AS n_teams,
+  version_id = (SELECT max(version_id) FROM rating_cells) AS is_latest
+FROM rating_cells GROUP BY version_id
+"""
+
+SQUAD_LISTS_SQL = """
+SELECT player_id, version_id, max(team_id) AS team_id, max(player) AS player FROM rating_cells GROUP BY ALL
+"""
+
+
+def _player_ratings_sql() -> str:
+    cols = ",\n  ".join(
+        f"arg_max(TRY_CAST(trim(split_part(score, '+', 1)) AS INTEGER), (-layout, TRY_CAST(trim(split_part(score, '+', 1)) AS INTEGER))) "
+        f"FILTER (WHERE label = '{label}') AS {column_name(label)}"
+        for label in ATTRIBUTE_LABELS
+    )
+    return f"SELECT player_id, version_id, max(player) AS player,\n  {cols}\nFROM rating_cells GROUP BY player_id, version_id"
+
+
+PLAYER_RATINGS_SQL = _player_ratings_sql()
+
+LATEST_VERSION_RATINGS_SQL = f"""
+SELECT player_id, version_id, player, overallrating, potential FROM ({PLAYER_RATINGS_SQL})
+WHERE version_id = (SELECT max(version_id) FROM rating_cells)
+"""
+
+RATING_TRANSFERS_SQL = f"""
+WITH r AS (
+  SELECT s.player_id, s.version_id, s.team_id, p.overallrating FROM ({SQUAD_LISTS_SQL}) s
+  LEFT JOIN ({PLAYER_RATINGS_SQL}) p ON p.player_id = s.player_id AND p.version_id = s.version_id
+), l AS (
+  SELECT player_id, lag(version_id) OVER w AS from_version, version_id AS to_version,
+    lag(team_id) OVER w AS from_team_id, team_id AS to_team_id,
+    lag(overallrating) OVER w AS rating_before, overallrating AS rating_after
+  FROM r WINDOW w AS (PARTITION BY player_id ORDER BY version_id)
+)
+SELECT * FROM l WHERE from_version IS NOT NULL AND from_team_id IS DISTINCT FROM to_team_id
+"""
+
+TEAM_RATING_SUMMARY_SQL = f"""
+WITH r AS (
+  SELECT s.team_id, s.version_id, p.overallrating FROM ({SQUAD_LISTS_SQL}) s
+  LEFT JOIN ({PLAYER_RATINGS_SQL}) p ON p.player_id = s.player_id AND p.version_id = s.version_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY team_id, version_id ORDER BY overallrating DESC NULLS LAST) AS k FROM r
+)
+SELECT team_id, version_id, count(*) AS n_players, avg(overallrating) AS mean_overall, max(overallrating) AS best_overall,
+  avg(overallrating) FILTER (WHERE k <= 11) AS top11_mean
+FROM ranked GROUP BY team_id, version_id
+"""

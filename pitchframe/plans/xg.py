@@ -233,3 +233,70 @@ def xg_team_match_stats_job(spark: SparkSession, root: str) -> DataFrame:
         C.as_double(F.col("xg_chain")).alias("xg_chain"),
     )
     return xg_team_match_stats(shots, stats, sched)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+def _labels_sql(col: str, labels: dict[str, str]) -> str:
+    whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in labels.items())
+    return f"(CASE {col} {whens} END)"
+
+
+SHOT_COLUMNS = (
+    "game_id", "side", "minute", "player", "player_id", "player_assisted", "xg", "x", "y", "shot_type",
+    "situation", "result", "fetched_at",
+)
+
+
+def _xg_shot_events_sql() -> str:
+    from pitchframe.plans.schedules import XG_SCHEDULE_SQL
+
+    # Ties on the landing time go to the greatest row, fields compared in table order.
+    rest = ", ".join(f"{c} DESC NULLS LAST" for c in SHOT_COLUMNS)
+
+    return f"""
+WITH s AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shot_id ORDER BY fetched_at DESC, {rest}) AS rn
+                 FROM shot_records)
+  WHERE rn = 1
+), a AS (
+  SELECT game_id, player AS assist_player, arg_max(player_id, roster_id) AS assist_player_id
+  FROM player_match_rows GROUP BY game_id, player
+)
+SELECT g.league, g.season, g.game,
+  CASE s.side WHEN 'h' THEN g.home_team WHEN 'a' THEN g.away_team END AS team,
+  s.player, s.game_id, s.shot_id, TRY_CAST(trim(s.player_id) AS BIGINT) AS player_id,
+  s.player_assisted AS assist_player, a.assist_player_id,
+  TRY_CAST(trim(s.xg) AS DOUBLE) AS xg, TRY_CAST(trim(s.x) AS DOUBLE) AS location_x,
+  TRY_CAST(trim(s.y) AS DOUBLE) AS location_y, TRY_CAST(trim(s.minute) AS INTEGER) AS minute,
+  {_labels_sql('s.shot_type', BODY_PARTS)} AS body_part,
+  {_labels_sql('s.situation', SITUATIONS)} AS situation,
+  {_labels_sql('s.result', RESULTS)} AS result
+FROM s JOIN ({XG_SCHEDULE_SQL}) g ON g.game_id = s.game_id
+LEFT JOIN a ON a.game_id = s.game_id AND a.assist_player = s.player_assisted
+"""
+
+
+XG_SHOT_EVENTS_SQL = _xg_shot_events_sql()
+
+
+def _player_season_minutes_sql() -> str:
+    from pitchframe.plans.schedules import XG_SCHEDULE_SQL
+
+    return f"""
+WITH r AS (
+  SELECT g.league, g.season, g.date, r.game_id, r.player_id,
+    CASE r.side WHEN 'h' THEN g.home_team WHEN 'a' THEN g.away_team END AS team,
+    TRY_CAST(trim(r.minutes) AS INTEGER) AS minutes, TRY_CAST(trim(r.goals) AS INTEGER) AS goals,
+    TRY_CAST(trim(r.shots) AS INTEGER) AS shots, TRY_CAST(trim(r.assists) AS INTEGER) AS assists,
+    TRY_CAST(trim(r.xg) AS DOUBLE) AS xg, TRY_CAST(trim(r.xa) AS DOUBLE) AS xa
+  FROM player_match_rows r JOIN ({XG_SCHEDULE_SQL}) g ON g.game_id = r.game_id
+)
+SELECT league, season, player_id, arg_max(team, (date, game_id)) AS team, count(DISTINCT game_id) AS games,
+  sum(minutes) AS minutes, sum(goals) AS goals, sum(shots) AS shots, sum(assists) AS assists,
+  sum(xg) AS xg, sum(xa) AS xa,
+  CASE WHEN sum(minutes) > 0 THEN sum(xg) * 90 / sum(minutes) END AS xg_per90
+FROM r GROUP BY league, season, player_id
+"""
+
+
+PLAYER_SEASON_MINUTES_SQL = _player_season_minutes_sql()

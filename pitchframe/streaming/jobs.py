@@ -145,3 +145,21 @@ def incremental_fixture_refresh(spark: SparkSession, root: str, work_dir: str |
     table = f"{work}/table"
     update_fixture_table(spark, root, table, f"{work}/stream", schema, catalog, glob="fixtures.parquet")
     return read_fixture_table(spark, table, schema).select(*FIXTURE_COLUMNS)
+
+
+# Reference SQL (DuckDB): the batch answer each stream's final table must equal.
+LIVE_EVENT_FEED_SQL = """
+SELECT game_id, id, fetched_at, type, outcome_type, team_id, player_id, x, y, expanded_minute FROM (
+  SELECT e.*, row_number() OVER (PARTITION BY e.game_id, e.id ORDER BY e.x) AS _dup FROM match_events e
+  JOIN (SELECT game_id, max(fetched_at) AS fetched_at FROM match_events GROUP BY game_id) n
+    ON n.game_id = e.game_id AND n.fetched_at = e.fetched_at
+) WHERE _dup = 1
+"""
+
+INCREMENTAL_FIXTURE_REFRESH_SQL = """
+SELECT provider, game_id, fetched_at, status_code, home_score, away_score, kickoff FROM (
+  SELECT *, row_number() OVER (PARTITION BY provider, game_id
+                               ORDER BY fetched_at DESC, status_code DESC, home_score DESC NULLS LAST) AS rn
+  FROM fixtures
+) WHERE rn = 1
+"""
