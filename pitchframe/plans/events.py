@@ -302,6 +302,70 @@ def match_loader_tables_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+def match_headers(
+    match_heads: DataFrame, match_events: DataFrame, fixtures: DataFrame,
+    league_catalog: DataFrame, team_aliases: DataFrame,
+) -> DataFrame:
+    """League, season, teams, result and label/value details of each game's newest header.
+
+    ``result`` is the scheduled final score (``home : away``) of a finished
+    game.  ``details`` maps labels to text: ``Date`` and ``Kick off`` from the
+    schedule, ``Half time`` and ``Full time`` from the goal events of the
+    newest snapshot (an own goal counts for the other side), ``Players``
+    listed in the header.  Games missing from the schedule keep null keys.
+    """
+    from pitchframe.plans.schedules import events_schedule
+
+    head = latest_per_key(
+        match_heads.select("game_id", "fetched_at", "home_team_id", "home_team", "away_team_id", "away_team",
+                           "player_names"),
+        ["game_id"], ["fetched_at"],
+    )
+    head = dims.canonical_teams(head, team_aliases, "home_team", "away_team")
+    sched = events_schedule(fixtures, league_catalog, team_aliases).select(
+        "game_id", "league", "season", "game", "date", "home_score", "away_score", "status_code"
+    )
+    goals = newest_snapshots(match_events).filter(F.col("type") == "Goal").select(
+        "game_id", "team_id", "period",
+        F.exists(F.coalesce("qualifiers", F.array().cast(QUALIFIERS_TYPE)), lambda q: q["type"] == "OwnGoal")
+        .alias("own"),
+    )
+    scored = goals.join(head.select("game_id", "home_team_id", "away_team_id"), "game_id")
+    for_home = (scored["team_id"] == scored["home_team_id"]) != scored["own"]
+    for_away = (scored["team_id"] == scored["away_team_id"]) != scored["own"]
+    first = F.col("period") == "FirstHalf"
+    tally = scored.groupBy("game_id").agg(
+        F.sum(for_home.cast("int")).alias("_fh"), F.sum(for_away.cast("int")).alias("_fa"),
+        F.sum((for_home & first).cast("int")).alias("_hh"), F.sum((for_away & first).cast("int")).alias("_ha"),
+    )
+    out = head.join(sched, "game_id", "left").join(tally, "game_id", "left")
+
+    def score(h: str, a: str) -> Column:
+        return F.concat_ws(" : ", F.coalesce(F.col(h), F.lit(0)).cast("string"),
+                           F.coalesce(F.col(a), F.lit(0)).cast("string"))
+
+    details = F.map_from_arrays(
+        F.array(*[F.lit(k) for k in ("Date", "Kick off", "Half time", "Full time", "Players")]),
+        F.array(
+            F.date_format("date", "yyyy-MM-dd"), F.date_format("date", "HH:mm"),
+            score("_hh", "_ha"), score("_fh", "_fa"), F.size("player_names").cast("string"),
+        ),
+    )
+    finished = (F.col("status_code") == 100) & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    return out.select(
+        "game_id", "league", "season", "game", "home_team_id", "home_team", "away_team_id", "away_team",
+        F.when(finished, F.concat_ws(" : ", F.col("home_score").cast("string"), F.col("away_score").cast("string")))
+        .alias("result"),
+        details.alias("details"),
+    )
+
+
+def match_headers_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Landing(spark, root)
+    return match_headers(t.match_heads, t.match_events, t.fixtures, t.league_catalog, t.team_aliases)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 NEWEST_SNAPSHOT_SQL = """
 SELECT * FROM (
@@ -315,7 +379,8 @@ SELECT * FROM (
 RAW_EVENT_SNAPSHOTS_SQL = f"""
 SELECT game_id,
   CAST(row_number() OVER (PARTITION BY game_id ORDER BY expanded_minute, second NULLS FIRST, id) - 1 AS INTEGER) AS pos,
-  fetched_at, id, type, expanded_minute, second
+  fetched_at, id, type, expanded_minute, second, * EXCLUDE (game_id, fetched_at, id, type, expanded_minute, second, _dup),
+  CAST(NULL AS DOUBLE) AS blocked_x, CAST(NULL AS DOUBLE) AS blocked_y
 FROM ({NEWEST_SNAPSHOT_SQL})
 """
 

@@ -38,8 +38,7 @@ CASES = [
     ("plans.schedules", "cross_provider_games_job", "CROSS_PROVIDER_GAMES_SQL", None),
     ("plans.xg", "xg_shot_events_job", "XG_SHOT_EVENTS_SQL", None),
     ("plans.xg", "player_season_minutes_job", "PLAYER_SEASON_MINUTES_SQL", None),
-    ("plans.events", "raw_event_snapshots_job", "RAW_EVENT_SNAPSHOTS_SQL",
-     ["game_id", "pos", "fetched_at", "id", "type", "expanded_minute", "second"]),
+    ("plans.events", "raw_event_snapshots_job", "RAW_EVENT_SNAPSHOTS_SQL", None),
     ("plans.events", "team_event_summary_job", "TEAM_EVENT_SUMMARY_SQL", None),
     ("plans.events", "match_player_directory_job", "MATCH_PLAYER_DIRECTORY_SQL", None),
     ("plans.events", "event_poll_changes_job", "EVENT_POLL_CHANGES_SQL", None),
@@ -53,6 +52,8 @@ CASES = [
     ("plans.ratings", "latest_version_ratings_job", "LATEST_VERSION_RATINGS_SQL", None),
     ("plans.ratings", "rating_transfers_job", "RATING_TRANSFERS_SQL", None),
     ("plans.ratings", "team_rating_summary_job", "TEAM_RATING_SUMMARY_SQL", None),
+    ("plans.standings", "scores_league_table_job", "SCORES_LEAGUE_TABLE_SQL", None),
+    ("plans.standings", "reference_team_season_stats_job", "REFERENCE_TEAM_SEASON_STATS_SQL", None),
 ]
 
 
