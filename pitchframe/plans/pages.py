@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.operators import dimensions as dims
 from pitchframe.operators.dedupe import latest_per_key
+from pitchframe.session import checkpoint_dir
 from pitchframe.sources.html import extract_report_parts
 from pitchframe.sources.sinks import write_table
 from pitchframe.sources.tables import Landing
@@ -98,18 +99,41 @@ def stale_payloads_job(
     return stale_payloads(Landing(spark, root).html_pages, as_of, max_age_days)
 
 
+def python_parallelism(df: DataFrame) -> int:
+    """Task count for Python work on ``df``: its scan partitions, at least the cluster's cores.
+
+    Scan partitions follow the data size, so the count grows with the data;
+    the floor keeps every core busy when a small table is a single file.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+
+
 def usable_reports(html_pages: DataFrame) -> DataFrame:
-    """The newest usable page per match-report path, with its game id."""
-    ok = html_pages.filter(page_status(F.col("html"), F.col("path")) == "ok")
-    newest = latest_per_key(ok.select("path", "fetched_at", "page_id", "html"), ["path"], ["fetched_at", "page_id"])
+    """The newest usable page per match-report path, with its game id.
+
+    Pages are hash-partitioned by path into a fixed number of tasks (which
+    adaptive execution keeps), and the newest-per-path aggregate reuses that
+    partitioning, so the page text crosses the network once and the Python
+    parse that follows runs spread over all tasks.
+    """
+    ok = html_pages.filter(page_status(F.col("html"), F.col("path")) == "ok").select(
+        "path", "fetched_at", "page_id", "html"
+    )
+    spread = ok.repartition(python_parallelism(html_pages), "path")
+    newest = latest_per_key(spread, ["path"], ["fetched_at", "page_id"])
     return newest.withColumn("game_id", F.regexp_extract("path", r"match_(.*)\.html", 1))
 
 
 def report_parts(html_pages: DataFrame) -> DataFrame:
-    """Parsed parts of every usable report, keyed by game id."""
-    reports = usable_reports(html_pages)
-    parts = extract_report_parts(reports)
-    return parts.join(reports.select("page_id", "game_id"), "page_id")
+    """Parsed parts of every usable report, keyed by game id, parsed once.
+
+    The parts are checkpointed to the session's checkpoint folder: the jobs
+    read them in several branches (teams, lineups, table cells), and without
+    the checkpoint each branch would parse every page again.  The checkpoint
+    also cuts the lineage, so a lost executor does not force a re-parse.
+    """
+    checkpoint_dir(html_pages.sparkSession)
+    return extract_report_parts(usable_reports(html_pages)).checkpoint(eager=True)
 
 
 def _teams(parts: DataFrame, team_aliases: DataFrame) -> DataFrame:

@@ -181,10 +181,11 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
 
 def column_type_inference(html_pages: DataFrame) -> DataFrame:
     """Inferred type of every column of the pages' id'd tables, per table kind and column name."""
-    cells = table_cells(html_pages).filter(
+    all_cells = table_cells(html_pages)
+    cells = all_cells.filter(
         (F.col("section") == "tbody") & ~F.coalesce(F.col("row_class").contains("thead"), F.lit(False))
     )
-    headers = table_headers(table_cells(html_pages)).select(
+    headers = table_headers(all_cells).select(
         "page_id", "table_id", "col",
         F.lower(F.when(F.col("grp").isNull(), F.col("stat")).otherwise(F.concat_ws("_", "grp", "stat"))).alias("column"),
     )

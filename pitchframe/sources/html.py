@@ -41,7 +41,7 @@ AUTO_CLOSE = {
 }
 
 PARTS_SCHEMA = (
-    "page_id bigint, "
+    "page_id bigint, game_id string, "
     "teams array<struct<pos:int,name:string,href:string>>, "
     "lineups array<struct<block:int,row:int,cells:array<string>,link:string,text:string>>, "
     "cells array<struct<table_id:string,section:string,row:int,row_class:string,col:int,tag:string,"
@@ -251,17 +251,20 @@ def report_parts(html: str | None) -> dict:
 def _parts_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
+        for page_id, game_id, html in zip(pdf["page_id"], pdf["game_id"], pdf["html"]):
             parts = report_parts(html)
             parts["page_id"] = page_id
+            parts["game_id"] = game_id
             rows.append(parts)
-        yield pd.DataFrame(rows, columns=["page_id", "teams", "lineups", "cells", "events"])
+        yield pd.DataFrame(rows, columns=["page_id", "game_id", "teams", "lineups", "cells", "events"])
 
 
 def extract_report_parts(pages: DataFrame) -> DataFrame:
     """One row per page with its scorebox teams, lineup rows, table cells and events.
 
-    ``pages`` needs ``page_id`` and ``html``; filter it (triage, newest page
-    per path) before calling, since filters cannot pass through the Python step.
+    ``pages`` needs ``page_id``, ``game_id`` and ``html``; ``game_id`` is passed
+    through so that the parts need no join back to their page.  Filter the
+    pages (triage, newest page per path) before calling, since filters cannot
+    pass through the Python step.
     """
-    return pages.select("page_id", "html").mapInPandas(_parts_batches, PARTS_SCHEMA)
+    return pages.select("page_id", "game_id", "html").mapInPandas(_parts_batches, PARTS_SCHEMA)
