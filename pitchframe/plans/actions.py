@@ -208,7 +208,8 @@ def atomic_actions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def match_event_shots_vs_xg(events: DataFrame, shots: DataFrame) -> DataFrame:
     """Per game key and team: goals in the event feed against goals and xG of the xG provider."""
-    feed = events.groupBy("game", "team").agg(F.sum(F.col("is_goal").cast("int")).cast("bigint").alias("feed_goals"))
+    goal = F.coalesce(F.col("is_goal"), F.lit(False)).cast("int")
+    feed = events.groupBy("game", "team").agg(F.sum(goal).cast("bigint").alias("feed_goals"))
     prov = shots.groupBy("game", "team").agg(
         F.sum((F.col("result") == "Goal").cast("int")).cast("bigint").alias("xg_goals"),
         F.sum("xg").alias("xg_total"),

@@ -200,16 +200,19 @@ def team_ratings(rating_cells: DataFrame) -> DataFrame:
         name: sum(F.col(c).cast("double") for c in cols) / len(cols)
         for name, cols in TEAM_ATTRIBUTE_SOURCES.items()
     }
-    best = F.slice(F.sort_array(F.collect_list("overallrating"), asc=False), 1, 11)
+    # Rank players within their squad so the best eleven are picked by a
+    # sorted window, never by holding a squad's scores in one array.
+    rank = F.row_number().over(
+        Window.partitionBy("team_id", "version_id").orderBy(F.col("overallrating").desc_nulls_last(), "player_id")
+    )
+    wide = wide.withColumn("_rank", rank)
+    in_best = (F.col("_rank") <= 11) & F.col("overallrating").isNotNull()
     agg = wide.groupBy("team_id", "version_id").agg(
-        best.alias("_best"),
+        F.avg(F.when(in_best, F.col("overallrating").cast("double"))).alias("_best"),
         F.count(F.lit(1)).alias("players"),
         *[F.round(F.avg(expr)).cast("int").alias(name) for name, expr in parts.items()],
     )
-    overall = F.when(
-        F.size("_best") > 0,
-        F.round(F.aggregate("_best", F.lit(0.0), lambda acc, x: acc + x) / F.size("_best")).cast("int"),
-    )
+    overall = F.round(F.col("_best")).cast("int")
     cols = []
     for name in TEAM_ATTRIBUTES:
         if name == "overall":
