@@ -16,13 +16,36 @@ from pitchframe.functions.seasons import season_style
 # Largest dimension, in rows, that is shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Verdicts of row-count checks, per DataFrame object (kept alive with its verdict).
+_CHECKED: dict[int, tuple[DataFrame, int, bool]] = {}
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check runs one small job that stops reading after ``max_rows + 1`` rows.
+def has_at_most(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    One small job that stops reading after ``max_rows + 1`` rows, run once per
+    DataFrame object: a job that looks the same dimension up several times
+    pays for one check.  The verdict belongs to the object, so re-read a table
+    to check it again.
+    """
+    hit = _CHECKED.get(id(df))
+    if hit is not None and hit[0] is df and hit[1] == max_rows:
+        return hit[2]
+    ok = df.limit(max_rows + 1).count() <= max_rows
+    _CHECKED[id(df)] = (df, max_rows, ok)
+    return ok
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, source: DataFrame | None = None
+) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    ``source`` is a table that ``df`` has at most as many rows as (``df`` is
+    a filter, projection or grouping of it); checking the source needs only a
+    scan, no shuffle.  A larger table falls back to an ordinary shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if has_at_most(source if source is not None else df, max_rows):
         return F.broadcast(df)
     return df
 
@@ -64,7 +87,8 @@ def league_lookup(league_catalog: DataFrame) -> DataFrame:
             F.col("_w.league").alias("league"),
             F.col("_w.style").alias("style"),
             F.col("_w.season_end").alias("season_end"),
-        )
+        ),
+        source=league_catalog,
     )
 
 
@@ -74,7 +98,7 @@ def league_calendar(league_catalog: DataFrame) -> DataFrame:
     picked = dim.groupBy("league").agg(
         F.max("style").alias("style"), F.max("season_end").alias("season_end")
     )
-    return bounded_broadcast(picked)
+    return bounded_broadcast(picked, source=league_catalog)
 
 
 def alias_map(team_aliases: DataFrame) -> DataFrame:
@@ -98,7 +122,7 @@ def canonical_teams(df: DataFrame, aliases: DataFrame, *cols: str) -> DataFrame:
     One broadcast left join per column against the alias map, which has one
     row per alias, so the row count never changes.
     """
-    lookup = bounded_broadcast(alias_map(aliases))
+    lookup = bounded_broadcast(alias_map(aliases), source=aliases)
     out = df
     for c in cols:
         tmp = f"_canon_{c}"

@@ -70,7 +70,7 @@ def team_name_resolution(fixtures: DataFrame, match_results: DataFrame, team_ali
         .groupBy("spelling")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    lookup = dims.bounded_broadcast(dims.alias_map(team_aliases))
+    lookup = dims.bounded_broadcast(dims.alias_map(team_aliases), source=team_aliases)
     return names.join(lookup, names["spelling"] == lookup["alias"], "left").select(
         "spelling",
         F.coalesce("team", "spelling").alias("canonical"),
@@ -106,7 +106,7 @@ def unknown_league_report(
         )
     )
     counted = ids.groupBy("source_table", "provider", "source_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    known = dims.bounded_broadcast(league_catalog.select("provider", "source_id").distinct())
+    known = dims.bounded_broadcast(league_catalog.select("provider", "source_id").distinct(), source=league_catalog)
     return counted.join(
         known,
         (counted.provider == known.provider) & (counted.source_id == known.source_id),

@@ -36,14 +36,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Landing:
     """Lazy handles on the landed tables of one folder.
 
-    ``Landing(spark, root).fixtures`` is ``spark.read.parquet(root/fixtures.parquet)``.
+    ``Landing(spark, root).fixtures`` is ``spark.read.parquet(root/fixtures.parquet)``,
+    read once per handle.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._reads: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in LANDED_TABLES:
-            return read_table(self.spark, self.root, name)
+            # One read per table and folder, so checks made on a dimension
+            # (its row count before a broadcast) are made once per job.
+            if name not in self._reads:
+                self._reads[name] = read_table(self.spark, self.root, name)
+            return self._reads[name]
         raise AttributeError(name)
