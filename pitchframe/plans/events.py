@@ -59,11 +59,16 @@ def newest_polls(match_events: DataFrame) -> DataFrame:
 def newest_snapshots(match_events: DataFrame) -> DataFrame:
     """Rows of each game's newest snapshot, one row per (game_id, id).
 
-    Rows equal in (game_id, fetched_at, id) are copies, so any copy may stay.
-    The frame comes out hash-partitioned by game_id, which later per-game
-    windows and aggregates reuse without another shuffle.
+    The newest-poll table has one small row per game; after a row-count
+    check it is broadcast, so the semi-join filters polls where they are read
+    and only the kept snapshot rows cross the network (a larger table falls
+    back to a shuffled join).  Rows equal in (game_id, fetched_at, id) are
+    copies, so any copy may stay.  The frame comes out hash-partitioned by
+    game_id, which later per-game windows and aggregates reuse without
+    another shuffle.
     """
-    snap = match_events.join(newest_polls(match_events), ["game_id", "fetched_at"], "left_semi")
+    polls = dims.bounded_broadcast(newest_polls(match_events))
+    snap = match_events.join(polls, ["game_id", "fetched_at"], "left_semi")
     return with_optional_fields(snap.repartition("game_id").dropDuplicates(["game_id", "id"]))
 
 
