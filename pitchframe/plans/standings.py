@@ -96,6 +96,22 @@ def scores_league_table_job(spark: SparkSession, root: str) -> DataFrame:
     return scores_league_table(t.fixtures, t.league_catalog, t.team_aliases)
 
 
+def results_league_table(match_results: DataFrame, league_catalog: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """League standings per season from the full-time scores of the landed result files."""
+    from pitchframe.plans.results import match_results_table
+
+    games = match_results_table(match_results, league_catalog, team_aliases).select(
+        "league", "season", "home_team", "away_team",
+        F.col("home_goals").alias("home_score"), F.col("away_goals").alias("away_score"),
+    )
+    return league_table(games)
+
+
+def results_league_table_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Landing(spark, root)
+    return results_league_table(t.match_results, t.league_catalog, t.team_aliases)
+
+
 # Statistics-site match-log types this job offers, and whether they have an
 # opponent ("against") form.
 TEAM_MATCH_LOG_TYPES = {"schedule": False, "standard": True}
@@ -270,6 +286,18 @@ def _scores_league_table_sql() -> str:
 SCORES_LEAGUE_TABLE_SQL = _scores_league_table_sql()
 
 
+def _results_league_table_sql() -> str:
+    from pitchframe.plans.results import MATCH_RESULTS_TABLE_SQL
+
+    return _league_table_sql(
+        "SELECT league, season, home_team, away_team, home_goals AS home_score, away_goals AS away_score "
+        f"FROM ({MATCH_RESULTS_TABLE_SQL})"
+    )
+
+
+RESULTS_LEAGUE_TABLE_SQL = _results_league_table_sql()
+
+
 def _team_season_stats_sql(opponent_stats: bool = False) -> str:
     from pitchframe.plans.schedules import REFERENCE_SCHEDULE_SQL
 

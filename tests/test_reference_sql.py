@@ -53,6 +53,7 @@ CASES = [
     ("plans.ratings", "rating_transfers_job", "RATING_TRANSFERS_SQL", None),
     ("plans.ratings", "team_rating_summary_job", "TEAM_RATING_SUMMARY_SQL", None),
     ("plans.standings", "scores_league_table_job", "SCORES_LEAGUE_TABLE_SQL", None),
+    ("plans.standings", "results_league_table_job", "RESULTS_LEAGUE_TABLE_SQL", None),
     ("plans.standings", "reference_team_season_stats_job", "REFERENCE_TEAM_SEASON_STATS_SQL", None),
 ]
 
