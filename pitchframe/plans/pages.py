@@ -99,29 +99,38 @@ def stale_payloads_job(
     return stale_payloads(Landing(spark, root).html_pages, as_of, max_age_days)
 
 
-def python_parallelism(df: DataFrame) -> int:
-    """Task count for Python work on ``df``: its scan partitions, at least the cluster's cores.
+def spread_for_python(df: DataFrame, scanned: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many tasks as the cluster has cores.
 
-    Scan partitions follow the data size, so the count grows with the data;
-    the floor keeps every core busy when a small table is a single file.
+    Python work runs in the partitions it is given.  A large table is
+    scanned in many partitions, and ``df`` is returned unchanged; a small one
+    (a single file) is spread round-robin so every core gets pages.
     """
-    return max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if scanned.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def usable_reports(html_pages: DataFrame) -> DataFrame:
     """The newest usable page per match-report path, with its game id.
 
-    Pages are hash-partitioned by path into a fixed number of tasks (which
-    adaptive execution keeps), and the newest-per-path aggregate reuses that
-    partitioning, so the page text crosses the network once and the Python
-    parse that follows runs spread over all tasks.
+    The newest page per path is chosen on slim columns (path, time, id) with
+    an aggregate that Spark combines map-side, so a path fetched very many
+    times never lands whole in one task and no page text is shuffled for
+    it.  The usable pages are then semi-joined to the chosen page ids.  The
+    join strategy is left to Spark: a broadcast when the planner's size
+    estimate or adaptive execution's runtime size allows it, else a shuffle
+    on the page id, which is unique per page and so spreads evenly.
     """
     ok = html_pages.filter(page_status(F.col("html"), F.col("path")) == "ok").select(
         "path", "fetched_at", "page_id", "html"
     )
-    spread = ok.repartition(python_parallelism(html_pages), "path")
-    newest = latest_per_key(spread, ["path"], ["fetched_at", "page_id"])
-    return newest.withColumn("game_id", F.regexp_extract("path", r"match_(.*)\.html", 1))
+    newest = latest_per_key(ok.select("path", "fetched_at", "page_id"), ["path"], ["fetched_at", "page_id"])
+    reports = ok.join(newest.select("page_id"), "page_id", "left_semi")
+    return spread_for_python(reports, html_pages).withColumn(
+        "game_id", F.regexp_extract("path", r"match_(.*)\.html", 1)
+    )
 
 
 def report_parts(html_pages: DataFrame) -> DataFrame:
