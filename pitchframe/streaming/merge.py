@@ -7,7 +7,9 @@ batches change nothing.  Only the partitions that contain replaced units are
 rebuilt: their merged content is first materialised with a reliable
 ``checkpoint()`` in the shared checkpoint folder (cutting the lineage back to
 the files about to be overwritten) and then written with dynamic partition
-overwrite, so all other partitions stay untouched.
+overwrite, so all other partitions stay untouched.  The write is rebalanced
+by the partition columns, which adaptive execution splits when one partition
+value (a hot league season) holds a large share of the rows.
 """
 
 from __future__ import annotations
@@ -84,7 +86,7 @@ def upsert_newest_versions(
     )
     merged = keep.unionByName(fresh).checkpoint()
     (
-        merged.repartition(*partition_cols)
+        merged.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
