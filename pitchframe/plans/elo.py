@@ -130,14 +130,55 @@ def elo_team_history_job(spark: SparkSession, root: str, team: str | None = None
 
 
 def elo_rolling_mean(elo_intervals: DataFrame, n: int = 100) -> DataFrame:
-    """Each club's rating with the mean of its last ``n`` history rows (null until there are ``n``)."""
-    hist = club_histories(elo_intervals)
-    w = Window.partitionBy("club").orderBy("from_date").rowsBetween(1 - n, Window.currentRow)
-    return hist.select(
+    """Each club's rating with the mean of its last ``n`` history rows (null until there are ``n``).
+
+    No window spans a club's whole history, so a club holding a large share
+    of all rows is still spread over many tasks.  A club has at most one
+    history row per date, so a (club, year) bucket holds at most 366 rows:
+    running sums and counts are taken inside each bucket and offset by the
+    totals of the club's earlier years (a window over one row per year).
+    The mean of rows ``i-n+1..i`` is then the difference of the running sums
+    at ``i`` and ``i-n``, found by an equi-join on (club, row index), whose
+    keys are unique.
+    """
+    hist = club_histories(elo_intervals).select("club", "from_date", "elo", F.year("from_date").alias("_year"))
+    value = F.coalesce(F.col("elo"), F.lit(0.0))
+    counted = F.col("elo").isNotNull().cast("long")
+    in_year = Window.partitionBy("club", "_year").orderBy("from_date")
+    running = in_year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = hist.select(
+        "club", "from_date", "elo", "_year",
+        F.row_number().over(in_year).alias("_k"),
+        F.sum(value).over(running).alias("_s"),
+        F.sum(counted).over(running).alias("_c"),
+    )
+    years = hist.groupBy("club", "_year").agg(
+        F.count(F.lit(1)).alias("_yn"), F.sum(value).alias("_ys"), F.sum(counted).alias("_yc")
+    )
+    before = Window.partitionBy("club").orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = years.select(
+        "club", "_year",
+        F.coalesce(F.sum("_yn").over(before), F.lit(0)).alias("_on"),
+        F.coalesce(F.sum("_ys").over(before), F.lit(0.0)).alias("_os"),
+        F.coalesce(F.sum("_yc").over(before), F.lit(0)).alias("_oc"),
+    )
+    indexed = rows.join(offsets, ["club", "_year"]).select(
+        "club", "from_date", "elo",
+        (F.col("_on") + F.col("_k")).alias("_i"),
+        (F.col("_os") + F.col("_s")).alias("_cs"),
+        (F.col("_oc") + F.col("_c")).alias("_cc"),
+    )
+    back = indexed.select(
+        "club", (F.col("_i") + n).alias("_i"), F.col("_cs").alias("_bs"), F.col("_cc").alias("_bc")
+    )
+    out = indexed.join(back, ["club", "_i"], "left")
+    window_sum = F.col("_cs") - F.coalesce(F.col("_bs"), F.lit(0.0))
+    window_count = F.col("_cc") - F.coalesce(F.col("_bc"), F.lit(0))
+    return out.select(
         F.col("club").alias("team"),
         F.col("from_date").alias("from"),
         "elo",
-        F.when(F.count("elo").over(w) == n, F.avg("elo").over(w)).alias("rolling_elo"),
+        F.when((F.col("_i") >= n) & (window_count == n), window_sum / n).alias("rolling_elo"),
     )
 
 

@@ -219,3 +219,33 @@ def test_team_ratings_best_eleven(spark):
     assert got[5]["players"] == 13
     assert got[6]["overall"] is None
     assert got[5]["transfer_budget"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("n", [3, 7])
+def test_rolling_mean_matches_window_sql(spark, folder, n):
+    import os
+
+    from compare import assert_same
+    from conftest import data_root
+    from pitchframe.sources.tables import Landing
+
+    root = os.path.join(data_root(), folder)
+    df = elo.elo_rolling_mean(Landing(spark, root).elo_intervals, n)
+    assert df.filter("rolling_elo IS NOT NULL").count() > 0
+    assert_same(df, elo.elo_rolling_mean_sql(n), root)
+
+
+def test_rolling_mean_across_years(spark):
+    days = [D(2019, 12, 30), D(2019, 12, 31), D(2020, 1, 1), D(2022, 6, 1), D(2022, 6, 2), D(2023, 1, 1)]
+    rows = [("Reds", "AAA", 1, "1", float(10 * (i + 1)), d, d, "f", T) for i, d in enumerate(days)]
+    rows.append(("Blues", "AAA", 1, "1", 5.0, D(2020, 1, 1), D(2020, 1, 1), "f", T))
+    got = {(r["team"], r["from"]): r["rolling_elo"]
+           for r in elo.elo_rolling_mean(spark.createDataFrame(rows, ELO_SCHEMA), 3).collect()}
+    values = [10 * (i + 1) for i in range(len(days))]
+    for i, d in enumerate(days):
+        if i >= 2:
+            assert got[("Reds", d)] == pytest.approx(sum(values[i - 2:i + 1]) / 3)
+        else:
+            assert got[("Reds", d)] is None
+    assert got[("Blues", D(2020, 1, 1))] is None
