@@ -66,3 +66,31 @@ def as_of_last(
     for c in value_cols:
         out = out.withColumn(c, F.last(F.col(c), ignorenulls=True).over(w))
     return out
+
+
+def as_of_last_bucketed(
+    df: DataFrame, key: str, order: str, value_cols: list[str], is_probe: Column, bucket: Column
+) -> DataFrame:
+    """:func:`as_of_last` per ``key`` without a window over a key's whole history.
+
+    ``bucket`` must not decrease with ``order`` (for example the year of a
+    date).  Values are carried forward inside each (key, bucket); a row with
+    nothing earlier in its bucket takes the last values of the key's latest
+    earlier bucket, found with a window over one row per (key, bucket).  So a
+    key holding a large share of the rows is spread over its buckets.
+    """
+    d = df.withColumn("_bk", bucket).withColumn("_probe_row", is_probe)
+    inner = as_of_last(d, [key, "_bk"], order, value_cols, F.col("_probe_row"))
+    ends = d.filter(~F.col("_probe_row")).groupBy(key, "_bk").agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_end_{c}") for c in value_cols
+    ])
+    keys = d.select(key, "_bk").distinct().join(ends, [key, "_bk"], "left")
+    earlier = Window.partitionBy(key).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = keys.select(
+        key, "_bk", *[F.last(f"_end_{c}", ignorenulls=True).over(earlier).alias(f"_prior_{c}") for c in value_cols]
+    )
+    out = inner.join(prior, [key, "_bk"], "left")
+    return out.select(
+        *[c for c in df.columns if c not in value_cols],
+        *[F.coalesce(F.col(c), F.col(f"_prior_{c}")).alias(c) for c in value_cols],
+    )

@@ -12,7 +12,7 @@ from pitchframe.functions import casts as C
 from pitchframe.functions import times as T
 from pitchframe.operators import dimensions as dims
 from pitchframe.operators.dedupe import latest_per_key
-from pitchframe.operators.intervals import as_of_last, covering_intervals
+from pitchframe.operators.intervals import as_of_last_bucketed, covering_intervals
 from pitchframe.sources.tables import Landing
 
 DEFAULT_AS_OF = dt.date(2020, 1, 15)
@@ -218,8 +218,9 @@ def elo_series_aligned(elo_intervals: DataFrame, teams: Sequence[str]) -> DataFr
 
     The grid is every start date for every listed club with history; each grid
     point takes the latest interval starting on or before it, kept only if
-    that interval still covers the date.  The carry-forward runs in a window
-    per club, so no club is compared with another club's intervals.
+    that interval still covers the date.  The carry-forward runs per club and
+    year, then across years, so no club is compared with another club's
+    intervals and no window spans a club's whole history.
     """
     hist = club_histories(elo_intervals.filter(F.col("club").isin(list(teams)))).select(
         "club", "from_date", "to_date", "elo"
@@ -238,7 +239,7 @@ def elo_series_aligned(elo_intervals: DataFrame, teams: Sequence[str]) -> DataFr
             F.lit(None).cast("double").alias("elo"), F.lit(True).alias("_probe"),
         )
     )
-    carried = as_of_last(rows, ["club"], "date", ["to_date", "elo"], F.col("_probe"))
+    carried = as_of_last_bucketed(rows, "club", "date", ["to_date", "elo"], F.col("_probe"), F.year("date"))
     return carried.filter("_probe").select(
         "date",
         F.col("club").alias("team"),

@@ -249,3 +249,27 @@ def test_rolling_mean_across_years(spark):
         else:
             assert got[("Reds", d)] is None
     assert got[("Blues", D(2020, 1, 1))] is None
+
+
+def test_series_aligned_across_years_and_gaps(spark):
+    spans = {
+        "Reds": [(D(2018, 12, 20), D(2019, 1, 10), 1500.0), (D(2019, 1, 11), D(2019, 3, 1), 1510.0),
+                 (D(2021, 6, 1), D(2021, 6, 30), 1520.0)],  # 2020 has no interval at all
+        "Blues": [(D(2018, 1, 1), D(2022, 1, 1), 1600.0), (D(2020, 5, 5), D(2020, 5, 6), None)],
+    }
+    rows = [(club, "AAA", 1, "1", elo_value, f, t, "f", T) for club, iv in spans.items() for f, t, elo_value in iv]
+    got = {(r["date"], r["team"]): r["elo"]
+           for r in elo.elo_series_aligned(spark.createDataFrame(rows, ELO_SCHEMA), ["Reds", "Blues"]).collect()}
+    dates = {f for iv in spans.values() for f, _, _ in iv}
+    want = {}
+    for club, iv in spans.items():
+        for d in dates:
+            before = sorted(r for r in iv if r[0] <= d)
+            if not before:
+                want[(d, club)] = None
+                continue
+            # Each value is the last one present at or before the date, as in a forward fill.
+            to_date = before[-1][1]
+            rated = [r[2] for r in before if r[2] is not None]
+            want[(d, club)] = rated[-1] if rated and d <= to_date else None
+    assert got == want
