@@ -71,3 +71,14 @@ def day_first_date(date_text: Column, time_text: Column, season_first_year: Colu
     return F.try_make_timestamp_ntz(
         year, month.try_cast("int"), day.try_cast("int"), hour, minute, F.lit(0).cast("decimal(16,6)")
     )
+
+
+def match_minute(clock: Column) -> Column:
+    """Minute of a match-clock text: the sum of its numbers, so ``90'+4'`` is 94.
+
+    Null when the text holds no number.
+    """
+    numbers = F.regexp_extract_all(clock, F.lit(r"([0-9]+)"), 1)
+    return F.when(
+        F.size(numbers) > 0, F.aggregate(numbers, F.lit(0), lambda acc, x: acc + x.cast("int"))
+    )

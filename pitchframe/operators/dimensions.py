@@ -16,8 +16,11 @@ from pitchframe.functions.seasons import season_style
 # Largest dimension, in rows, that is shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
-# Verdicts of row-count checks, per DataFrame object (kept alive with its verdict).
+# Verdicts of row-count checks, per DataFrame object (kept alive with its
+# verdict); only the most recent ones are kept, so a long session does not
+# hold on to every table it ever checked.
 _CHECKED: dict[int, tuple[DataFrame, int, bool]] = {}
+_CHECKED_KEEP = 256
 
 
 def has_at_most(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -33,6 +36,8 @@ def has_at_most(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
         return hit[2]
     ok = df.limit(max_rows + 1).count() <= max_rows
     _CHECKED[id(df)] = (df, max_rows, ok)
+    while len(_CHECKED) > _CHECKED_KEEP:
+        del _CHECKED[next(iter(_CHECKED))]
     return ok
 
 

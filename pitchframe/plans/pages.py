@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchframe.functions import times as T
 from pitchframe.operators import dimensions as dims
 from pitchframe.operators.dedupe import latest_per_key
 from pitchframe.session import checkpoint_dir
@@ -290,13 +291,15 @@ def reference_match_events(html_pages: DataFrame, team_aliases: DataFrame) -> Da
         minute.alias("minute"),
         F.split(minute, r"\+").getItem(0).try_cast("int").alias("base_minute"),
         F.coalesce(F.get(F.split(minute, r"\+"), 1).try_cast("int"), F.lit(0)).alias("added"),
+        T.match_minute(minute).alias("match_minute"),
         "score", "player1", "player2", F.col("icon").alias("event_type"),
     )
     w = Window.partitionBy("game_id").orderBy("base_minute", "added", "pos")
     ev = ev.withColumn("seq", F.row_number().over(w).cast("int"))
     out = ev.join(teams.select("game_id", "is_home", "team"), ["game_id", "is_home"], "left")
     return out.select(
-        "game_id", "seq", "team", "minute", "base_minute", "added", "score", "player1", "player2", "event_type"
+        "game_id", "seq", "team", "minute", "base_minute", "added", "match_minute", "score", "player1", "player2",
+        "event_type",
     )
 
 

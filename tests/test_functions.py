@@ -113,3 +113,8 @@ def test_unescape_html(spark):
     df = spark.createDataFrame([("Oren O&#039;Kelmel",), ("Marlin &amp; Uldel",), ("Plain",), (None,)], "p string")
     got = [r[0] for r in df.select(unescape_html(F.col("p"))).collect()]
     assert got == ["Oren O'Kelmel", "Marlin & Uldel", "Plain", None]
+
+
+@pytest.mark.parametrize("clock,want", [("90'+4'", 94), ("45+2’", 47), ("9", 9), ("", None), (None, None), ("HT", None)])
+def test_match_minute(spark, clock, want):
+    assert one(spark, T.match_minute(F.col("x")), value=clock) == want

@@ -115,14 +115,14 @@ def test_lineups(spark, landed):
 
 def test_match_events_in_match_time_order(spark, landed):
     got = [
-        (r["seq"], r["team"], r["minute"], r["base_minute"], r["added"], r["score"], r["event_type"],
-         r["player1"], r["player2"])
+        (r["seq"], r["team"], r["minute"], r["base_minute"], r["added"], r["match_minute"], r["score"],
+         r["event_type"], r["player1"], r["player2"])
         for r in sorted(pages.reference_match_events(*landed).collect(), key=lambda r: r["seq"])
     ]
     assert got == [
-        (1, "Blues", "9", 9, 0, "0:0", "yellow_card", "Di", None),
-        (2, "Reds", "10", 10, 0, "0:0", "substitute_in", "Cy", "Bo"),
-        (3, "Reds", "45+2", 45, 2, "1:0", "goal", "Bo", None),
+        (1, "Blues", "9", 9, 0, 9, "0:0", "yellow_card", "Di", None),
+        (2, "Reds", "10", 10, 0, 10, "0:0", "substitute_in", "Cy", "Bo"),
+        (3, "Reds", "45+2", 45, 2, 47, "1:0", "goal", "Bo", None),
     ]
 
 
