@@ -320,3 +320,39 @@ FROM t GROUP BY league, season, team
 
 
 REFERENCE_TEAM_SEASON_STATS_SQL = _team_season_stats_sql()
+
+
+def _team_match_logs_sql() -> str:
+    from pitchframe.plans.schedules import REFERENCE_SCHEDULE_SQL
+
+    cols = "league, season, {team} AS team, game, game_id, date, '{venue}' AS venue, {opp} AS opponent, " \
+           "{gf} AS gf, {ga} AS ga, {xg} AS xg, {xga} AS xga"
+    home = cols.format(team="home_team", venue="Home", opp="away_team", gf="home_score", ga="away_score",
+                       xg="home_xg", xga="away_xg")
+    away = cols.format(team="away_team", venue="Away", opp="home_team", gf="away_score", ga="home_score",
+                       xg="away_xg", xga="home_xg")
+    return f"""
+WITH s AS (SELECT * FROM ({REFERENCE_SCHEDULE_SQL}) WHERE league IS NOT NULL),
+t AS (SELECT {home} FROM s UNION ALL SELECT {away} FROM s)
+SELECT league, season, team, game, game_id, date, venue, opponent,
+  CASE WHEN gf > ga THEN 'W' WHEN gf = ga THEN 'D' WHEN gf < ga THEN 'L' END AS result, gf, ga, xg, xga
+FROM t
+"""
+
+
+REFERENCE_TEAM_MATCH_LOGS_SQL = _team_match_logs_sql()
+
+
+def _reference_seasons_sql() -> str:
+    from pitchframe.plans.schedules import REFERENCE_SCHEDULE_SQL, _provider_seasons_sql
+
+    return f"""
+WITH c AS ({_provider_seasons_sql(REFERENCE_PROVIDER, by_text=True)}),
+s AS (SELECT league, season, min(date) AS first_date, max(date) AS last_date
+      FROM ({REFERENCE_SCHEDULE_SQL}) WHERE league IS NOT NULL GROUP BY league, season)
+SELECT c.league, c.season, c.season_text, c.n_games, s.first_date, s.last_date
+FROM c LEFT JOIN s ON s.league = c.league AND s.season = c.season
+"""
+
+
+REFERENCE_SEASONS_SQL = _reference_seasons_sql()

@@ -55,6 +55,8 @@ CASES = [
     ("plans.standings", "scores_league_table_job", "SCORES_LEAGUE_TABLE_SQL", None),
     ("plans.standings", "results_league_table_job", "RESULTS_LEAGUE_TABLE_SQL", None),
     ("plans.standings", "reference_team_season_stats_job", "REFERENCE_TEAM_SEASON_STATS_SQL", None),
+    ("plans.standings", "reference_team_match_logs_job", "REFERENCE_TEAM_MATCH_LOGS_SQL", None),
+    ("plans.standings", "reference_seasons_job", "REFERENCE_SEASONS_SQL", None),
 ]
 
 
