@@ -300,3 +300,46 @@ FROM r GROUP BY league, season, player_id
 
 
 PLAYER_SEASON_MINUTES_SQL = _player_season_minutes_sql()
+
+
+def _xg_team_match_stats_sql() -> str:
+    from pitchframe.plans.schedules import XG_SCHEDULE_SQL
+
+    rest = ", ".join(f"{c} DESC NULLS LAST" for c in SHOT_COLUMNS)
+    metrics = ("xg", "np_xg", "shots", "key_passes", "xa", "xg_chain")
+    paired = ",\n  ".join(
+        f"max(CASE WHEN side = '{s}' THEN {m} END) AS {p}_{m}"
+        for s, p in (("h", "home"), ("a", "away")) for m in metrics
+    )
+    return f"""
+WITH s AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shot_id ORDER BY fetched_at DESC, {rest}) AS rn
+                 FROM shot_records)
+  WHERE rn = 1
+), bs AS (
+  SELECT game_id, side, sum(TRY_CAST(trim(xg) AS DOUBLE)) AS xg,
+    sum(CASE WHEN NOT (situation = 'Penalty') THEN TRY_CAST(trim(xg) AS DOUBLE) ELSE 0.0 END) AS np_xg,
+    count(*) AS shots
+  FROM s GROUP BY game_id, side
+), br AS (
+  SELECT game_id, side, sum(TRY_CAST(trim(key_passes) AS INTEGER)) AS key_passes,
+    sum(TRY_CAST(trim(xa) AS DOUBLE)) AS xa, sum(TRY_CAST(trim(xg_chain) AS DOUBLE)) AS xg_chain
+  FROM player_match_rows GROUP BY game_id, side
+), sides AS (
+  SELECT coalesce(bs.game_id, br.game_id) AS game_id, coalesce(bs.side, br.side) AS side,
+    bs.xg, bs.np_xg, bs.shots, br.key_passes, br.xa, br.xg_chain
+  FROM bs FULL OUTER JOIN br ON bs.game_id = br.game_id AND bs.side = br.side
+), p AS (
+  SELECT game_id,
+  {paired}
+  FROM sides GROUP BY game_id
+)
+SELECT g.league, g.season, g.game, g.game_id, g.date, g.home_team, g.away_team, g.home_goals, g.away_goals,
+  p.* EXCLUDE (game_id),
+  p.home_np_xg - p.away_np_xg AS home_np_xg_difference, p.away_np_xg - p.home_np_xg AS away_np_xg_difference
+FROM ({XG_SCHEDULE_SQL}) g LEFT JOIN p ON p.game_id = g.game_id
+WHERE g.has_data
+"""
+
+
+XG_TEAM_MATCH_STATS_SQL = _xg_team_match_stats_sql()

@@ -37,6 +37,7 @@ CASES = [
     ("plans.schedules", "team_xg_table_job", "TEAM_XG_TABLE_SQL", None),
     ("plans.schedules", "cross_provider_games_job", "CROSS_PROVIDER_GAMES_SQL", None),
     ("plans.xg", "xg_shot_events_job", "XG_SHOT_EVENTS_SQL", None),
+    ("plans.xg", "xg_team_match_stats_job", "XG_TEAM_MATCH_STATS_SQL", None),
     ("plans.xg", "player_season_minutes_job", "PLAYER_SEASON_MINUTES_SQL", None),
     ("plans.events", "raw_event_snapshots_job", "RAW_EVENT_SNAPSHOTS_SQL", None),
     ("plans.events", "team_event_summary_job", "TEAM_EVENT_SUMMARY_SQL", None),
