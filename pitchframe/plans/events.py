@@ -438,3 +438,35 @@ WITH head AS (
 SELECT l.game_id, l.player_id, l.name, t.team_id FROM listed l
 LEFT JOIN team t ON t.game_id = l.game_id AND t.player_id = l.player_id
 """
+
+
+def _match_event_table_sql() -> str:
+    from pitchframe.plans.catalog import TEAM_ALIAS_MAP_SQL
+    from pitchframe.plans.schedules import EVENTS_SCHEDULE_SQL
+
+    return f"""
+WITH e AS ({NEWEST_SNAPSHOT_SQL}),
+amap AS ({TEAM_ALIAS_MAP_SQL}),
+h AS (
+  SELECT m.game_id, m.fetched_at, m.home_team_id, coalesce(ah.team, m.home_team) AS home_team,
+    m.away_team_id, coalesce(aa.team, m.away_team) AS away_team, m.player_names
+  FROM match_heads m LEFT JOIN amap ah ON ah.alias = m.home_team LEFT JOIN amap aa ON aa.alias = m.away_team
+)
+SELECT g.league, g.season, g.game, e.game_id, e.period, e.minute, e.second, e.expanded_minute, e.type,
+  e.outcome_type, e.team_id,
+  CASE WHEN e.team_id = h.home_team_id THEN h.home_team WHEN e.team_id = h.away_team_id THEN h.away_team END AS team,
+  e.player_id,
+  list_max(list_transform(list_filter(h.player_names, lambda p: p.player_id = e.player_id), lambda p: p.name))
+    AS player,
+  e.x, e.y, e.end_x, e.end_y, e.goal_mouth_y, e.goal_mouth_z,
+  CAST(NULL AS DOUBLE) AS blocked_x, CAST(NULL AS DOUBLE) AS blocked_y,
+  coalesce(e.qualifiers, []) AS qualifiers,
+  coalesce(e.is_touch, FALSE) AS is_touch, coalesce(e.is_shot, FALSE) AS is_shot,
+  coalesce(e.is_goal, FALSE) AS is_goal, e.card_type, coalesce(e.event_id, e.id) AS event_id,
+  e.related_event_id, e.related_player_id, e.id
+FROM e JOIN ({EVENTS_SCHEDULE_SQL}) g ON g.game_id = e.game_id
+LEFT JOIN h ON h.game_id = e.game_id AND h.fetched_at = e.fetched_at
+"""
+
+
+MATCH_EVENT_TABLE_SQL = _match_event_table_sql()

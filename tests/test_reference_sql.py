@@ -41,6 +41,7 @@ CASES = [
     ("plans.xg", "player_season_minutes_job", "PLAYER_SEASON_MINUTES_SQL", None),
     ("plans.events", "raw_event_snapshots_job", "RAW_EVENT_SNAPSHOTS_SQL", None),
     ("plans.events", "team_event_summary_job", "TEAM_EVENT_SUMMARY_SQL", None),
+    ("plans.events", "match_event_table_job", "MATCH_EVENT_TABLE_SQL", None),
     ("plans.events", "match_player_directory_job", "MATCH_PLAYER_DIRECTORY_SQL", None),
     ("plans.events", "event_poll_changes_job", "EVENT_POLL_CHANGES_SQL", None),
     ("streaming.jobs", "live_event_feed", "LIVE_EVENT_FEED_SQL", None),
