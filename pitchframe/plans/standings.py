@@ -20,6 +20,7 @@ from pitchframe.plans.schedules import (
     requested_team_names,
     scores_schedule,
 )
+from pitchframe.plans.seasons import with_league_and_season
 from pitchframe.sources.tables import Landing
 
 # The statistics site's own id of its page that lists several leagues together.
@@ -232,13 +233,21 @@ def reference_leagues(fixtures: DataFrame, league_catalog: DataFrame, split_comb
     leagues = dim.groupBy("league").agg(F.min("source_id").alias("source_id"))
     if split_combined:
         leagues = leagues.filter(F.col("source_id") != COMBINED_LEAGUE_SOURCE)
-    seasons = _provider_seasons(fixtures, league_catalog, REFERENCE_PROVIDER, by_text=False).join(
-        dims.league_calendar(league_catalog), "league", "left"
+    rows = fixtures.filter(F.col("provider") == REFERENCE_PROVIDER).select(
+        "provider", "league_source", "season_text", "game_id"
     )
-    start = S.season_first_year(F.col("season"), F.col("style"))
+    # Order each season by the style its code was written in (the style of the
+    # provider's league id), so codes of both styles in one league still sort.
+    keyed = with_league_and_season(rows, league_catalog).filter(
+        F.col("league").isNotNull() & F.col("season").isNotNull()
+    )
+    seasons = keyed.groupBy("league", "season").agg(
+        F.max("style").alias("style"), F.count_distinct("game_id").alias("n_games")
+    )
+    order = F.struct(S.season_first_year(F.col("season"), F.col("style")).alias("y"), F.col("season").alias("s"))
     first_last = seasons.groupBy("league").agg(
-        F.min_by("season", start).alias("first_season"),
-        F.max_by("season", start).alias("last_season"),
+        F.min_by("season", order).alias("first_season"),
+        F.max_by("season", order).alias("last_season"),
         F.count(F.lit(1)).cast("int").alias("n_seasons"),
         F.sum("n_games").alias("n_games"),
     )
@@ -356,3 +365,42 @@ FROM c LEFT JOIN s ON s.league = c.league AND s.season = c.season
 
 
 REFERENCE_SEASONS_SQL = _reference_seasons_sql()
+
+
+def _reference_leagues_sql(split_combined: bool = False) -> str:
+    from pitchframe.plans.catalog import LEAGUE_DIMENSION_SQL
+    from pitchframe.plans.seasons import _league_lookup_sql, season_code_sql
+
+    drop = f"AND source_id <> '{COMBINED_LEAGUE_SOURCE}'" if split_combined else ""
+    first_year = (
+        "CASE WHEN style = 'single-year' THEN CAST(season AS INTEGER) "
+        "WHEN CAST(substr(season, 1, 2) AS INTEGER) >= 69 THEN 1900 + CAST(substr(season, 1, 2) AS INTEGER) "
+        "ELSE 2000 + CAST(substr(season, 1, 2) AS INTEGER) END"
+    )
+    return f"""
+WITH d AS ({LEAGUE_DIMENSION_SQL}),
+l AS (SELECT league, min(source_id) AS source_id FROM d WHERE provider = '{REFERENCE_PROVIDER}' GROUP BY league),
+lk AS {_league_lookup_sql()},
+r AS (
+  SELECT f.game_id, lk.league, lk.style, {season_code_sql('f.season_text', 'lk.style', 'f.provider')} AS season
+  FROM fixtures f LEFT JOIN lk ON lk.provider = f.provider AND lk.source_id = f.league_source
+  WHERE f.provider = '{REFERENCE_PROVIDER}'
+),
+s AS (
+  SELECT league, season, max(style) AS style, count(DISTINCT game_id) AS n_games
+  FROM r WHERE league IS NOT NULL AND season IS NOT NULL GROUP BY league, season
+),
+fl AS (
+  SELECT league, arg_min(season, ({first_year}, season)) AS first_season,
+    arg_max(season, ({first_year}, season)) AS last_season,
+    CAST(count(*) AS INTEGER) AS n_seasons, sum(n_games) AS n_games
+  FROM s GROUP BY league
+)
+SELECT l.league, l.source_id, fl.first_season, fl.last_season,
+  coalesce(fl.n_seasons, 0) AS n_seasons, coalesce(fl.n_games, 0) AS n_games
+FROM l LEFT JOIN fl ON fl.league = l.league
+WHERE TRUE {drop}
+"""
+
+
+REFERENCE_LEAGUES_SQL = _reference_leagues_sql()

@@ -59,6 +59,7 @@ CASES = [
     ("plans.standings", "reference_team_season_stats_job", "REFERENCE_TEAM_SEASON_STATS_SQL", None),
     ("plans.standings", "reference_team_match_logs_job", "REFERENCE_TEAM_MATCH_LOGS_SQL", None),
     ("plans.standings", "reference_seasons_job", "REFERENCE_SEASONS_SQL", None),
+    ("plans.standings", "reference_leagues_job", "REFERENCE_LEAGUES_SQL", None),
 ]
 
 
