@@ -42,6 +42,13 @@ def xg_player_match_stats(
     player_match_rows: DataFrame, fixtures: DataFrame, league_catalog: DataFrame, team_aliases: DataFrame
 ) -> DataFrame:
     """Roster statistics per game, team and player for scheduled games, with keys and typed numbers."""
+    return _roster_stats(player_match_rows, fixtures, league_catalog, team_aliases).drop("_date")
+
+
+def _roster_stats(
+    player_match_rows: DataFrame, fixtures: DataFrame, league_catalog: DataFrame, team_aliases: DataFrame
+) -> DataFrame:
+    """Typed roster statistics of scheduled games, with the schedule date as ``_date``."""
     sched = _schedule_sides(xg_schedule(fixtures, league_catalog, team_aliases))
     rows = player_match_rows.join(sched, "game_id")
     return rows.select(
@@ -62,6 +69,7 @@ def xg_player_match_stats(
         C.as_int(F.col("key_passes")).alias("key_passes"),
         C.as_int(F.col("yellow_card")).alias("yellow_cards"),
         C.as_int(F.col("red_card")).alias("red_cards"),
+        F.col("date").alias("_date"),
     )
 
 
@@ -136,9 +144,7 @@ def player_season_minutes(stats: DataFrame) -> DataFrame:
 
 def _stats_with_dates(player_match_rows: DataFrame, fixtures: DataFrame, league_catalog: DataFrame,
                       team_aliases: DataFrame) -> DataFrame:
-    stats = xg_player_match_stats(player_match_rows, fixtures, league_catalog, team_aliases)
-    dates = xg_schedule(fixtures, league_catalog, team_aliases).select("game_id", F.col("date").alias("_date"))
-    return stats.join(dates, "game_id")
+    return _roster_stats(player_match_rows, fixtures, league_catalog, team_aliases)
 
 
 def player_season_minutes_job(spark: SparkSession, root: str) -> DataFrame:
