@@ -99,6 +99,11 @@ def sports_schedule(fixtures: DataFrame, league_catalog: DataFrame, team_aliases
     The season is derived from the date (the season starting on the latest
     1 July) in the league's style, not from the provider's season text.
     """
+    return _sports_games(fixtures, league_catalog, team_aliases).drop("home_score", "away_score")
+
+
+def _sports_games(fixtures: DataFrame, league_catalog: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """The sports-data schedule with the landed scores kept."""
     games = provider_games(fixtures, "sports").withColumn("date", T.kickoff_utc(F.col("kickoff")))
     games = games.filter(
         F.col("date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
@@ -118,7 +123,7 @@ def sports_schedule(fixtures: DataFrame, league_catalog: DataFrame, team_aliases
         game_key(F.col("date"), F.col("home_team"), F.col("away_team")).alias("game"),
         "game_id",
         F.col("league_source").alias("league_id"),
-        "date", "home_team", "away_team",
+        "date", "home_team", "away_team", "home_score", "away_score",
     )
 
 
@@ -245,9 +250,7 @@ def cross_provider_games(
             (F.col(ag) if ag else F.lit(None)).cast("bigint").alias("ag"),
         )
 
-    sports = sports_schedule(fixtures, league_catalog, team_aliases)
-    sports_scores = provider_games(fixtures, "sports").select("game_id", "home_score", "away_score")
-    sports = sports.join(sports_scores, "game_id", "left")
+    sports = _sports_games(fixtures, league_catalog, team_aliases)
     keys = (
         keyed(match_results_table(match_results, league_catalog, team_aliases), "results_csv", "home_goals", "away_goals")
         .unionByName(keyed(xg_schedule(fixtures, league_catalog, team_aliases), "xg", "home_goals", "away_goals"))
