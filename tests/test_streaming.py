@@ -67,3 +67,53 @@ def test_newest_poll_wins_and_late_polls_change_nothing(spark, scratch_dir):
 
     # A rerun with nothing new landed leaves the table as it is.
     assert run(spark, scratch_dir) == {(1, 1): 11.0, (1, 2): 20.0, (1, 4): 40.0, (2, 1): 5.0}
+
+
+FIXTURE_ARROW = pa.schema([
+    ("provider", pa.string()), ("game_id", pa.int64()), ("league_source", pa.string()), ("season_text", pa.string()),
+    ("kickoff", pa.string()), ("round", pa.int32()), ("home_team_id", pa.int64()), ("home_team", pa.string()),
+    ("away_team_id", pa.int64()), ("away_team", pa.string()), ("status_code", pa.int32()),
+    ("home_score", pa.int32()), ("away_score", pa.int32()), ("home_xg", pa.string()), ("away_xg", pa.string()),
+    ("fetched_at", pa.timestamp("us", tz="UTC")),
+])
+FIXTURE_DDL = (
+    "provider string, game_id bigint, league_source string, season_text string, kickoff string, round int, "
+    "home_team_id bigint, home_team string, away_team_id bigint, away_team string, status_code int, "
+    "home_score int, away_score int, home_xg string, away_xg string, fetched_at timestamp"
+)
+
+
+def land_fixtures(folder: str, name: str, rows: list[tuple]) -> None:
+    """Fixture rows: (game id, season text, status, home score, away score, hours after T0 fetched)."""
+    cols = {f.name: [] for f in FIXTURE_ARROW}
+    for gid, season, status, hs, as_, hours in rows:
+        values = ("scores", gid, "One", season, "1600000000", 1, 1, "Reds", 2, "Blues", status, hs, as_, None, None,
+                  T0 + dt.timedelta(hours=hours))
+        for f, v in zip(FIXTURE_ARROW, values):
+            cols[f.name].append(v)
+    pq.write_table(pa.table(cols, schema=FIXTURE_ARROW), os.path.join(folder, name))
+
+
+def test_fixture_refresh_replaces_only_newer_landings(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    catalog = spark.createDataFrame(
+        [("AAA-One", "scores", "One", "Aug", "May", None)],
+        "league string, provider string, source_id string, season_start string, season_end string, season_code string",
+    )
+    schema: StructType = spark.createDataFrame([], FIXTURE_DDL).schema
+    table = f"{scratch_dir}/table"
+
+    def run():
+        jobs.update_fixture_table(spark, landing, table, f"{scratch_dir}/stream", schema, catalog)
+        return {r["game_id"]: (r["status_code"], r["home_score"], r["season"])
+                for r in jobs.read_fixture_table(spark, table, schema).collect()}
+
+    land_fixtures(landing, "a.parquet", [(1, "2020/2021", 0, None, None, 0), (2, "2021/2022", 0, None, None, 0)])
+    assert run() == {1: (0, None, "2021"), 2: (0, None, "2122")}
+    # The finished result of game 1 lands; game 2 in the other season stays as it was.
+    land_fixtures(landing, "b.parquet", [(1, "2020/2021", 100, 3, 1, 5)])
+    assert run() == {1: (100, 3, "2021"), 2: (0, None, "2122")}
+    # An older landing of game 1 that arrives late changes nothing.
+    land_fixtures(landing, "c.parquet", [(1, "2020/2021", 0, None, None, 1)])
+    assert run() == {1: (100, 3, "2021"), 2: (0, None, "2122")}
