@@ -271,7 +271,8 @@ def match_loader_tables(
 
     events = match_event_table(match_events, match_heads, fixtures, league_catalog, team_aliases)
     sched = events_schedule(fixtures, league_catalog, team_aliases)
-    games = sched.join(events.select("game_id").distinct(), "game_id", "left_semi")
+    # Games with any event rows, from the small newest-poll table rather than the event table.
+    games = sched.join(newest_polls(match_events).select("game_id"), "game_id", "left_semi")
     heads = latest_per_key(match_heads, ["game_id"], ["fetched_at"])
     heads = dims.canonical_teams(heads, team_aliases, "home_team", "away_team").join(
         games.select("game_id"), "game_id", "left_semi"
