@@ -329,6 +329,26 @@ SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY club, from_date ORDER B
 """
 
 
+
+def _elo_team_history_sql() -> str:
+    """History of the default club: the first Elo club in byte order that the alias list names."""
+    from pitchframe.plans.catalog import TEAM_ALIAS_MAP_SQL
+
+    return f"""
+WITH amap AS ({TEAM_ALIAS_MAP_SQL}),
+names AS (SELECT team AS n FROM amap UNION SELECT alias FROM amap),
+pick AS (
+  SELECT coalesce((SELECT min(club) FROM elo_intervals WHERE club IN (SELECT n FROM names)),
+                  (SELECT min(club) FROM elo_intervals)) AS club
+)
+SELECT h.from_date AS "from", h.to_date AS "to", TRY_CAST(trim(h.rank) AS INTEGER) AS rank, h.club AS team,
+  h.country, h.level, h.elo
+FROM ({CLUB_HISTORIES_SQL}) h JOIN pick ON pick.club = h.club
+"""
+
+
+ELO_TEAM_HISTORY_SQL = _elo_team_history_sql()
+
 def elo_rolling_mean_sql(n: int = 100) -> str:
     return f"""
 SELECT club AS team, from_date AS "from", elo,

@@ -24,6 +24,7 @@ CASES = [
     ("plans.results", "home_advantage_by_league_season_job", "HOME_ADVANTAGE_BY_LEAGUE_SEASON_SQL", None),
     ("plans.results", "odds_margin_job", "ODDS_MARGIN_SQL", None),
     ("plans.elo", "elo_by_date_job", "ELO_BY_DATE_SQL", None),
+    ("plans.elo", "elo_team_history_job", "ELO_TEAM_HISTORY_SQL", None),
     ("plans.elo", "elo_rolling_mean_job", "ELO_ROLLING_MEAN_SQL", None),
     ("plans.elo", "top_teams_elo_job", "TOP_TEAMS_ELO_SQL", None),
     ("plans.elo", "pre_match_elo_job", "PRE_MATCH_ELO_SQL", None),
