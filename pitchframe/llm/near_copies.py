@@ -75,10 +75,10 @@ def word_sequences(texts: list[str | None]) -> Iterator[np.ndarray]:
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """The least value of each of ``PLACES`` hash functions over a set."""
-    out = np.empty(PLACES, np.uint32)
-    for i, factor in enumerate(_FACTORS):
-        out[i] = ((hashes * factor) >> np.uint64(32)).min()
-    return out
+    least = [
+        (hashes[i : i + 2048, None] * _FACTORS).min(0) >> np.uint64(32) for i in range(0, len(hashes), 2048)
+    ]
+    return np.min(least, 0).astype(np.uint32)
 
 
 def describe(docs: DataFrame, with_hashes: bool) -> DataFrame:
@@ -116,22 +116,26 @@ def _step(node: Column, place: Column, data: Column) -> Column:
     return F.xxhash64(node, place, F.substring(data, place * 4 + 1, F.lit(4)))
 
 
-def in_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Rows sorted by ``keys``, regrouped so that each frame has one key."""
-    held: list[pd.DataFrame] = []
+def in_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[dict[str, np.ndarray], bool]]:
+    """Columns of the rows of one key at a time, from rows sorted by ``keys``.
+
+    With each group comes whether it is the last that its batch completes, a good
+    time to pass on results.
+    """
+    held: dict[str, np.ndarray] = {}
     for b in batches:
         if not len(b):
             continue
-        key = b[keys].to_numpy()
-        starts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1), len(b)]
-        for i in range(len(starts) - 1):
-            part = b.iloc[starts[i] : starts[i + 1]]
-            if held and tuple(held[-1][keys].iloc[-1]) != tuple(part[keys].iloc[0]):
-                yield pd.concat(held) if len(held) > 1 else held[0]
-                held = []
-            held.append(part)
+        rows = {c: b[c].to_numpy() for c in b.columns}
+        if held:
+            rows = {c: np.concatenate([held[c], rows[c]]) for c in rows}
+        changed = np.any([rows[k][1:] != rows[k][:-1] for k in keys], 0)
+        cuts = [0, *(np.flatnonzero(changed) + 1).tolist()]
+        for i in range(len(cuts) - 1):
+            yield {c: v[cuts[i] : cuts[i + 1]] for c, v in rows.items()}, i == len(cuts) - 2
+        held = {c: v[cuts[-1] :] for c, v in rows.items()}
     if held:
-        yield pd.concat(held) if len(held) > 1 else held[0]
+        yield held, True
 
 
 def _spanning(linked: np.ndarray) -> np.ndarray:
@@ -146,15 +150,22 @@ def _spanning(linked: np.ndarray) -> np.ndarray:
 
 
 def _compare_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for part in in_groups(batches, ["node"]):
-        data = np.frombuffer(b"".join(part["data"]), np.uint32).reshape(len(part), PLACES)
-        same = np.zeros((len(part), len(part)), np.uint8)
-        for i in range(PLACES):
-            same += data[:, i, None] == data[None, :, i]
-        label, ids = _spanning(same >= PLACES * (SIMILARITY - 0.2)), part["set_id"].to_numpy()
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    for part, last in in_groups(batches, ["node"]):
+        ids = part["set_id"]
+        data = np.frombuffer(b"".join(part["data"]), np.uint32).reshape(len(ids), PLACES)
+        if len(ids) == 2:
+            label = np.array([0, int((data[0] == data[1]).sum() < PLACES * (SIMILARITY - 0.2))])
+        else:
+            same = np.zeros((len(ids), len(ids)), np.uint8)
+            for i in range(PLACES):
+                same += data[:, i, None] == data[None, :, i]
+            label = _spanning(same >= PLACES * (SIMILARITY - 0.2))
         moved = np.flatnonzero(label != np.arange(len(label)))
-        if len(moved):
-            yield pd.DataFrame({"a": ids[moved], "b": ids[label[moved]]})
+        found.append((ids[moved], ids[label[moved]]))
+        if last:
+            yield pd.DataFrame({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
+            found = []
 
 
 def candidate_links(sets: DataFrame, recall: float = 0.9999) -> DataFrame:
@@ -208,34 +219,34 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _compare_tile(tile: dict[str, np.ndarray]) -> pd.DataFrame | None:
+    """Links of each set in a tile, and the least set it is connected with there."""
+    _, once = np.unique(tile["set_id"], return_index=True)
+    ids, copies, part = tile["set_id"][once], tile["copies"][once], tile["part"][once]
+    sets = [np.unique(np.frombuffer(tile["data"][i], np.uint32)) for i in once]
+    sizes = np.array([len(s) for s in sets])
+    one, two = int(tile["tile_a"][0]), int(tile["tile_b"][0])
+    a, b = np.flatnonzero(part == one), np.flatnonzero(part == two)
+    if not len(a) or not len(b):
+        return None
+    shared = _shared([sets[i] for i in a], [sets[i] for i in b])
+    near = shared >= SIMILARITY * (sizes[a][:, None] + sizes[b][None, :] - shared) - 1e-3
+    linked = np.zeros((len(ids), len(ids)), bool)
+    linked[np.ix_(a, b)] = near
+    linked[np.ix_(b, a)] |= near.T
+    np.fill_diagonal(linked, False)
+    links = linked @ copies
+    return pd.DataFrame({"set_id": ids, "other": ids[_spanning(linked)], "n": links})[links > 0]
+
+
 def _compare_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for tile in in_groups(batches, ["block", "tile_a", "tile_b"]):
-        tile = tile.drop_duplicates("set_id")
-        same = tile["tile_a"].iloc[0] == tile["tile_b"].iloc[0]
-        side_a = tile if same else tile[tile["part"] == tile["tile_a"]]
-        side_b = tile if same else tile[tile["part"] == tile["tile_b"]]
-        sets_a = [np.unique(np.frombuffer(d, np.uint32)) for d in side_a["data"]]
-        sets_b = sets_a if same else [np.unique(np.frombuffer(d, np.uint32)) for d in side_b["data"]]
-        if not sets_a or not sets_b:
-            continue
-        shared = _shared(sets_a, sets_b)
-        sizes_a, sizes_b = np.array([len(s) for s in sets_a]), np.array([len(s) for s in sets_b])
-        linked = shared >= SIMILARITY * (sizes_a[:, None] + sizes_b[None, :] - shared) - 1e-3
-        if same:
-            np.fill_diagonal(linked, False)
-        ids_a, ids_b = side_a["set_id"].to_numpy(), side_b["set_id"].to_numpy()
-        counts = [(ids_a, linked @ side_b["copies"].to_numpy())]
-        if not same:
-            counts.append((ids_b, side_a["copies"].to_numpy() @ linked))
-        ids, whole = ids_a, linked
-        if not same:
-            ids = np.concatenate([ids_a, ids_b])
-            whole = np.zeros((len(ids), len(ids)), bool)
-            whole[: len(ids_a), len(ids_a) :] = linked
-            whole[len(ids_a) :, : len(ids_a)] = linked.T
-        label = ids[_spanning(whole)]
-        links = np.concatenate([c for _, c in counts])
-        yield pd.DataFrame({"set_id": ids, "other": label, "n": links})[links > 0]
+    found: list[pd.DataFrame] = []
+    for tile, last in in_groups(batches, ["block", "tile_a", "tile_b"]):
+        if (links := _compare_tile(tile)) is not None:
+            found.append(links)
+        if last and found:
+            yield pd.concat(found)
+            found = []
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
