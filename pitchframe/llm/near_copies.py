@@ -48,29 +48,47 @@ TILE = 1024
 _FACTORS = np.random.default_rng(48).integers(1, 1 << 63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+_BASE = 0x5851F42D4C957F2D
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return x ^ (x >> np.uint64(29))
 
 
+def word_hashes(data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in a row, and where each text's words start among them.
+
+    A word's hash is the polynomial of its bytes, taken from one running sum over
+    all texts, so no word is looked at by itself.
+    """
+    flat = np.frombuffer(b" " + b" ".join(data) + b" ", np.uint8)
+    space = _SPACE[flat]
+    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
+    powers = np.cumprod(np.full(len(flat), _BASE, np.uint64))
+    inverse = np.cumprod(np.full(len(flat), pow(_BASE, -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(flat * powers, dtype=np.uint64)])
+    words = _mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    texts = np.cumsum([1, *(len(d) + 1 for d in data)])
+    return words, np.searchsorted(starts, texts)
+
+
 def word_sequences(texts: list[str | None]) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its word sequences."""
-    split = [(t or "").encode().split() for t in texts]
-    number: dict[bytes, int] = {}
-    ids = np.fromiter((number.setdefault(w, len(number)) for ws in split for w in ws), np.int64, sum(map(len, split)))
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in number), np.uint64, len(number))[ids]
-    at = 0
-    for ws in split:
-        own = hashes[at : at + len(ws)]
-        at += len(ws)
-        if not len(own):
-            yield own
-            continue
-        width = min(WORDS, len(own))
-        total = own[: len(own) - width + 1].copy()
-        for i in range(1, width):
-            total = _mix(total) + own[i : len(own) - width + 1 + i]
-        yield np.unique(_mix(total))
+    words, first = word_hashes([(t or "").encode() for t in texts])
+    joined = words[: max(len(words) - WORDS + 1, 0)].copy()
+    for i in range(1, WORDS):
+        joined = _mix(joined) + words[i : i + len(joined)]
+    joined = _mix(joined)
+    for start, end in zip(first[:-1].tolist(), first[1:].tolist()):
+        if end - start >= WORDS:
+            yield np.unique(joined[start : end - WORDS + 1])
+        elif end > start:
+            yield np.array([xxhash.xxh64_intdigest(words[start:end].tobytes())], np.uint64)
+        else:
+            yield words[:0]
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
