@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchframe.operators.dedupe import latest_per_key
-from pitchframe.plans.events import match_event_table, newest_snapshots
+from pitchframe.plans.events import match_event_table, newest_snapshots, with_optional_fields
 from pitchframe.plans.xg import xg_shot_events
 from pitchframe.sources.tables import Landing
 
@@ -100,7 +100,7 @@ def _period_lookup(index: int) -> Column:
 
 def spadl_actions(match_events: DataFrame, match_heads: DataFrame) -> DataFrame:
     """On-ball actions of each game's newest snapshot, with dribbles added between carries."""
-    snap = newest_snapshots(match_events)
+    snap = with_optional_fields(newest_snapshots(match_events))
     heads = latest_per_key(match_heads.select("game_id", "fetched_at", "home_team_id"), ["game_id"], ["fetched_at"])
     ev = snap.join(heads.select("game_id", "home_team_id"), "game_id", "left")
     period_id = F.try_element_at(_period_lookup(0), F.col("period"))
@@ -171,7 +171,12 @@ def atomic_actions(actions: DataFrame) -> DataFrame:
     Outcomes: ``receival`` of a completed pass-like action, ``interception``
     of a failed one, ``offside``, ``goal`` and ``owngoal`` of shots, and card
     results.  Outcome rows sit at the action's end point with no displacement.
+    A receival or an interception belongs to the player and team of the next action.
     """
+    following = Window.partitionBy("game_id").orderBy("action_id")
+    actions = actions.withColumns({
+        f"_next_{c}": F.lead(c).over(following) for c in ("player_id", "team_id", "is_home")
+    })
     rt = F.col("result_name")
     tp = F.col("type_name")
     outcome = (
@@ -185,14 +190,19 @@ def atomic_actions(actions: DataFrame) -> DataFrame:
     attempt = F.struct(
         F.lit(0).alias("seq"), tp.alias("type_name"), F.col("start_x").alias("x"), F.col("start_y").alias("y"),
         (F.col("end_x") - F.col("start_x")).alias("dx"), (F.col("end_y") - F.col("start_y")).alias("dy"),
-        F.col("player_id").alias("player_id"),
+        *[F.col(c).alias(c) for c in ("player_id", "team_id", "is_home")],
     )
+    passed_on = outcome.isin("receival", "interception")
     result = F.struct(
         F.lit(1).alias("seq"), outcome.alias("type_name"), F.col("end_x").alias("x"), F.col("end_y").alias("y"),
-        F.lit(0.0).alias("dx"), F.lit(0.0).alias("dy"), F.col("player_id").alias("player_id"),
+        F.lit(0.0).alias("dx"), F.lit(0.0).alias("dy"),
+        *[
+            F.when(passed_on, F.col(f"_next_{c}")).otherwise(F.col(c)).alias(c)
+            for c in ("player_id", "team_id", "is_home")
+        ],
     )
     rows = actions.select(
-        "game_id", "action_id", "original_event_id", "period_id", "time_seconds", "team_id", "bodypart_name", "is_home",
+        "game_id", "action_id", "original_event_id", "period_id", "time_seconds", "bodypart_name",
         F.explode(F.array(attempt, F.when(outcome.isNotNull(), result))).alias("a"),
     ).filter(F.col("a").isNotNull()).select("*", "a.*").drop("a")
     w = Window.partitionBy("game_id").orderBy("action_id", "seq")

@@ -69,7 +69,7 @@ def newest_snapshots(match_events: DataFrame) -> DataFrame:
     """
     polls = dims.bounded_broadcast(newest_polls(match_events))
     snap = match_events.join(polls, ["game_id", "fetched_at"], "left_semi")
-    return with_optional_fields(snap.repartition("game_id").dropDuplicates(["game_id", "id"]))
+    return snap.repartition("game_id").dropDuplicates(["game_id", "id"])
 
 
 def raw_event_snapshots(match_events: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def match_event_table(
     """The 27-column event table of each scheduled game's newest snapshot, with names and keys."""
     from pitchframe.plans.schedules import events_schedule
 
-    snap = newest_snapshots(match_events)
+    snap = with_optional_fields(newest_snapshots(match_events))
     sched = events_schedule(fixtures, league_catalog, team_aliases).select("game_id", "league", "season", "game")
     heads = _head_names(match_heads, team_aliases)
     joined = snap.join(sched, "game_id").join(heads, ["game_id", "fetched_at"], "left")
@@ -179,7 +179,7 @@ def match_selection_job(spark: SparkSession, root: str, game_ids: Sequence[int]
 
 def team_event_summary(match_events: DataFrame) -> DataFrame:
     """Per game, team and event type in the newest snapshot: count and success share."""
-    snap = newest_snapshots(match_events)
+    snap = with_optional_fields(newest_snapshots(match_events))
     ok = (F.col("outcome_type") == "Successful").cast("int")
     return snap.groupBy("game_id", "team_id", "type").agg(
         F.count(F.lit(1)).alias("n_events"),
@@ -319,7 +319,7 @@ def match_headers(
     game.  ``details`` maps labels to text: ``Date`` and ``Kick off`` from the
     schedule, ``Half time`` and ``Full time`` from the goal events of the
     newest snapshot (an own goal counts for the other side), ``Players``
-    listed in the header.  Games missing from the schedule keep null keys.
+    listed in the header.  Without any landed event both scores are null.  Games missing from the schedule keep null keys.
     """
     from pitchframe.plans.schedules import events_schedule
 
@@ -345,11 +345,13 @@ def match_headers(
         F.sum(for_home.cast("int")).alias("_fh"), F.sum(for_away.cast("int")).alias("_fa"),
         F.sum((for_home & first).cast("int")).alias("_hh"), F.sum((for_away & first).cast("int")).alias("_ha"),
     )
-    out = head.join(sched, "game_id", "left").join(tally, "game_id", "left")
+    seen = newest_polls(match_events).select("game_id", F.lit(True).alias("_seen"))
+    out = head.join(sched, "game_id", "left").join(tally, "game_id", "left").join(seen, "game_id", "left")
 
     def score(h: str, a: str) -> Column:
-        return F.concat_ws(" : ", F.coalesce(F.col(h), F.lit(0)).cast("string"),
-                           F.coalesce(F.col(a), F.lit(0)).cast("string"))
+        goals = F.concat_ws(" : ", F.coalesce(F.col(h), F.lit(0)).cast("string"),
+                            F.coalesce(F.col(a), F.lit(0)).cast("string"))
+        return F.when(F.col("_seen"), goals)
 
     details = F.map_from_arrays(
         F.array(*[F.lit(k) for k in ("Date", "Kick off", "Half time", "Full time", "Players")]),

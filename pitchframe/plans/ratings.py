@@ -157,77 +157,6 @@ def team_rating_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return team_rating_summary(Landing(spark, root).rating_cells)
 
 
-# Team attributes of the ratings site's team list, in page order.
-TEAM_ATTRIBUTES = (
-    "overall", "attack", "midfield", "defence", "transfer_budget", "club_worth",
-    "build_up_speed", "build_up_dribbling", "build_up_passing", "build_up_positioning",
-    "chance_creation_crossing", "chance_creation_passing", "chance_creation_shooting",
-    "chance_creation_positioning", "defence_aggression", "defence_pressure", "defence_team_width",
-    "defence_defender_line", "domestic_prestige", "international_prestige", "players",
-    "starting_xi_average_age", "whole_team_average_age",
-)
-
-# How each team attribute is estimated from player attribute columns (mean over
-# the squad of the mean of these columns).  Attributes with no player-level
-# source (money, prestige, age, line settings) stay null.
-TEAM_ATTRIBUTE_SOURCES = {
-    "attack": ("finishing", "shotpower", "positioning", "volleys"),
-    "midfield": ("shortpassing", "vision", "ballcontrol", "longpassing"),
-    "defence": ("defensiveawareness", "standingtackle", "slidingtackle", "interceptions"),
-    "build_up_speed": ("acceleration", "sprintspeed"),
-    "build_up_dribbling": ("dribbling",),
-    "build_up_passing": ("shortpassing", "longpassing"),
-    "build_up_positioning": ("positioning",),
-    "chance_creation_crossing": ("crossing",),
-    "chance_creation_passing": ("vision", "shortpassing"),
-    "chance_creation_shooting": ("finishing", "longshots"),
-    "chance_creation_positioning": ("positioning", "reactions"),
-    "defence_aggression": ("aggression",),
-    "defence_pressure": ("stamina", "aggression"),
-}
-
-
-def team_ratings(rating_cells: DataFrame) -> DataFrame:
-    """Twenty-three team attributes per team and version, estimated from the squad's player scores.
-
-    ``overall`` is the mean overall rating of the best eleven; ``players`` the
-    squad size; attributes that player scores cannot express are null.
-    """
-    wide = player_ratings(rating_cells).join(
-        squad_lists(rating_cells).select("player_id", "version_id", "team_id"), ["player_id", "version_id"]
-    )
-    parts = {
-        name: sum(F.col(c).cast("double") for c in cols) / len(cols)
-        for name, cols in TEAM_ATTRIBUTE_SOURCES.items()
-    }
-    # Rank players within their squad so the best eleven are picked by a
-    # sorted window, never by holding a squad's scores in one array.
-    rank = F.row_number().over(
-        Window.partitionBy("team_id", "version_id").orderBy(F.col("overallrating").desc_nulls_last(), "player_id")
-    )
-    wide = wide.withColumn("_rank", rank)
-    in_best = (F.col("_rank") <= 11) & F.col("overallrating").isNotNull()
-    agg = wide.groupBy("team_id", "version_id").agg(
-        F.avg(F.when(in_best, F.col("overallrating").cast("double"))).alias("_best"),
-        F.count(F.lit(1)).alias("players"),
-        *[F.round(F.avg(expr)).cast("int").alias(name) for name, expr in parts.items()],
-    )
-    overall = F.round(F.col("_best")).cast("int")
-    cols = []
-    for name in TEAM_ATTRIBUTES:
-        if name == "overall":
-            cols.append(overall.alias(name))
-        elif name == "players" or name in TEAM_ATTRIBUTE_SOURCES:
-            cols.append(F.col(name))
-        else:
-            cols.append(F.lit(None).cast("int").alias(name))
-    return agg.select("team_id", "version_id", *cols)
-
-
-def team_ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    return team_ratings(Landing(spark, root).rating_cells)
-
-
 # Reference SQL (DuckDB) stating what the jobs above return.
 RATING_VERSIONS_SQL = """
 SELECT version_id, count(DISTINCT player_id) AS n_players, count(DISTINCT team_id) AS n_teams,

@@ -25,7 +25,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ``var name = JSON.parse('...')`` and ``var name = <literal>;`` in page scripts.
 PARSED_ASSIGNMENT = r"""(?:var|let|const)\s+([A-Za-z_$][\w$]*)\s*=\s*JSON\.parse\(\s*'((?:[^'\\]|\\.)*)'\s*\)"""
-PLAIN_ASSIGNMENT = r"""(?:var|let|const)\s+([A-Za-z_$][\w$]*)\s*=\s*([\[{0-9"\-tfn][^;<]*?)\s*;"""
+# A literal ends at the first semicolon outside its quoted strings.
+PLAIN_ASSIGNMENT = (
+    r"""(?:var|let|const)\s+([A-Za-z_$][\w$]*)\s*=\s*(?=[\[{0-9"\-tfn])"""
+    r"""((?:"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'|(?!</script)[^;"'])*+);"""
+)
 
 
 @pandas_udf(StringType())
@@ -34,7 +38,9 @@ def _undo_js_escapes(values: pd.Series) -> pd.Series:
         if not isinstance(v, str) or "\\" not in v:
             return v
         try:
-            return v.encode("latin-1", "backslashreplace").decode("unicode_escape")
+            plain = v.encode("latin-1", "backslashreplace").decode("unicode_escape")
+            # Characters beyond 16 bits are escaped as two halves; join them.
+            return plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
         except UnicodeDecodeError:
             return v
     return values.map(undo)
@@ -68,7 +74,7 @@ def script_json_extract(html_pages: DataFrame, names: list[str] | None = None) -
     ).select(
         "page_id", "path", "pos",
         F.regexp_extract("m", PLAIN_ASSIGNMENT, 1).alias("name"),
-        F.regexp_extract("m", PLAIN_ASSIGNMENT, 2).alias("value"),
+        F.regexp_replace(F.regexp_extract("m", PLAIN_ASSIGNMENT, 2), r"\s+$", "").alias("value"),
         F.lit("literal").alias("form"),
     )
     out = parsed.unionByName(plain)

@@ -55,9 +55,12 @@ def league_table(schedule: DataFrame) -> DataFrame:
 
     Played, won, drawn, lost, goals for and against, goal difference and points
     (three for a win, one for a draw), with the position ordered by points,
-    goal difference, goals scored and then team name.
+    goal difference, goals scored and then team name.  Games of leagues that are
+    not in the catalog belong to no table.
     """
-    played = schedule.filter(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    played = schedule.filter(
+        F.col("league").isNotNull() & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    )
     rows = team_rows(
         played, ["league", "season"],
         {"team": ("home_team", "away_team"), "gf": ("home_score", "away_score"), "ga": ("away_score", "home_score")},
@@ -266,7 +269,9 @@ def reference_leagues_job(spark: SparkSession, root: str, split_combined: bool =
 # Reference SQL (DuckDB) stating what the jobs above return.
 def _league_table_sql(schedule_sql: str) -> str:
     return f"""
-WITH s AS (SELECT * FROM ({schedule_sql}) WHERE home_score IS NOT NULL AND away_score IS NOT NULL),
+WITH s AS (
+  SELECT * FROM ({schedule_sql}) WHERE league IS NOT NULL AND home_score IS NOT NULL AND away_score IS NOT NULL
+),
 t AS (
   SELECT league, season, home_team AS team, home_score AS gf, away_score AS ga FROM s
   UNION ALL SELECT league, season, away_team, away_score, home_score FROM s

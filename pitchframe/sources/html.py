@@ -64,9 +64,13 @@ class Node:
         return (self.attrs.get("class") or "").split()
 
     def text(self) -> str:
-        out = []
-        for c in self.children:
-            out.append(c if isinstance(c, str) else c.text())
+        out, left = [], list(reversed(self.children))
+        while left:
+            c = left.pop()
+            if isinstance(c, str):
+                out.append(c)
+            else:
+                left.extend(reversed(c.children))
         return "".join(out)
 
     def own_text(self) -> str:
@@ -76,10 +80,12 @@ class Node:
         return [c for c in self.children if isinstance(c, Node)]
 
     def walk(self) -> Iterator[Node]:
-        for c in self.children:
+        left = list(reversed(self.children))
+        while left:
+            c = left.pop()
             if isinstance(c, Node):
                 yield c
-                yield from c.walk()
+                left.extend(reversed(c.children))
 
     def find_all(self, tag: str | None = None, cls: str | None = None) -> list[Node]:
         return [n for n in self.walk() if (tag is None or n.tag == tag) and (cls is None or cls in n.classes())]
@@ -151,8 +157,7 @@ def _teams(root: Node) -> list[dict]:
     if box is None:
         return out
     for strong in box.find_all("strong"):
-        a = strong.first("a")
-        if a is not None:
+        for a in strong.find_all("a"):
             out.append({"pos": len(out), "name": a.text(), "href": a.attrs.get("href")})
     return out
 

@@ -57,7 +57,7 @@ def update_live_events(
     events of its game: additions, corrections and deletions take effect.
     """
     stream = live_events_stream(spark, landing, event_schema, glob, max_files_per_trigger).select(
-        *LIVE_COLUMNS, bucket_of(F.col("game_id"), LIVE_BUCKETS).alias("bucket")
+        "*", bucket_of(F.col("game_id"), LIVE_BUCKETS).alias("bucket")
     )
     stored_schema = stream.schema
 
@@ -71,8 +71,9 @@ def update_live_events(
 
 
 def read_live_events(spark: SparkSession, table_path: str, event_schema: StructType) -> DataFrame:
-    schema = StructType([f for f in event_schema.fields if f.name in LIVE_COLUMNS]).add("bucket", IntegerType())
-    return read_stored(spark, table_path, schema).select(*LIVE_COLUMNS)
+    """The live table with all event fields."""
+    schema = StructType(list(event_schema.fields)).add("bucket", IntegerType())
+    return read_stored(spark, table_path, schema).where("game_id is not null").drop("bucket")
 
 
 def live_event_feed(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -85,8 +86,8 @@ def live_event_feed(spark: SparkSession, root: str, work_dir: str | None = None)
     work = work_dir or f"{checkpoint_dir(spark).rstrip('/')}/live_event_feed-{uuid.uuid4().hex}"
     schema = read_table(spark, root, "match_events").schema
     table = f"{work}/table"
-    update_live_events(spark, root, table, f"{work}/stream", schema, glob="match_events.parquet")
-    return read_live_events(spark, table, schema)
+    update_live_events(spark, f"{root}/match_events.parquet", table, f"{work}/stream", schema)
+    return read_live_events(spark, table, schema).select(*LIVE_COLUMNS)
 
 
 def fixture_partitions(rows: DataFrame, league_catalog: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def update_fixture_table(
 
 def read_fixture_table(spark: SparkSession, table_path: str, fixture_schema: StructType) -> DataFrame:
     schema = _schema_of(spark.createDataFrame([], fixture_schema), {"league": "string", "season": "string"})
-    return read_stored(spark, table_path, schema)
+    return read_stored(spark, table_path, schema).where("game_id is not null")
 
 
 def incremental_fixture_refresh(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -143,7 +144,7 @@ def incremental_fixture_refresh(spark: SparkSession, root: str, work_dir: str |
     schema = read_table(spark, root, "fixtures").schema
     catalog = read_table(spark, root, "league_catalog")
     table = f"{work}/table"
-    update_fixture_table(spark, root, table, f"{work}/stream", schema, catalog, glob="fixtures.parquet")
+    update_fixture_table(spark, f"{root}/fixtures.parquet", table, f"{work}/stream", schema, catalog)
     return read_fixture_table(spark, table, schema).select(*FIXTURE_COLUMNS)
 
 

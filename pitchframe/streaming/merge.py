@@ -1,9 +1,10 @@
 """Keep a stored table equal to "the newest version of each unit seen so far".
 
 Each micro-batch brings rows tagged with a version (for example a poll time).
-A unit (a game, or a provider's game) is replaced only when the batch holds a
-strictly newer version than the stored one, so late, older and replayed
-batches change nothing.  Only the partitions that contain replaced units are
+A unit (a game, or a provider's game) is replaced when the batch holds a newer
+version than the stored one; rows of the same version are added to it, so a
+version may be split over files and batches.  Late, older and replayed batches
+change nothing.  Only the partitions that contain replaced units are
 rebuilt: their merged content is first materialised with a reliable
 ``checkpoint()`` in the shared checkpoint folder (cutting the lineage back to
 the files about to be overwritten) and then written with dynamic partition
@@ -51,8 +52,8 @@ def upsert_newest_versions(
     ``version`` columns order the versions of a unit (compared as a struct);
     the newest version's rows replace all stored rows of the unit.  Rows with
     equal ``row_keys`` inside one version count once (the greatest row wins).
-    ``partition_cols`` must be a function of the unit, so a unit never spans
-    partitions.
+    A row whose unit moves to another partition leaves the one it was in.
+    Readers skip rows without keys, which only keep emptied partitions in place.
     """
     spark = batch.sparkSession
     checkpoint_dir(spark)
@@ -63,30 +64,41 @@ def upsert_newest_versions(
     def newest(df: DataFrame) -> DataFrame:
         return df.groupBy(*unit_keys).agg(F.max(vkey).alias("_v"))
 
-    stored = read_stored(spark, table_path, schema)
+    stored = read_stored(spark, table_path, schema).where(F.col(row_keys[0]).isNotNull())
     batch_best = newest(batch)
     stored_best = newest(stored.join(batch_best.select(*unit_keys), list(unit_keys), "left_semi")).withColumnRenamed(
         "_v", "_sv"
     )
     advanced = (
         batch_best.join(stored_best, list(unit_keys), "left")
-        .filter(F.col("_sv").isNull() | (F.col("_v") > F.col("_sv")))
+        .filter(F.col("_sv").isNull() | (F.col("_v") >= F.col("_sv")))
         .select(*unit_keys, "_v")
     ).checkpoint()
     if advanced.isEmpty():
         return
-    fresh = batch.withColumn("_v", vkey).join(advanced, [*unit_keys, "_v"], "left_semi").drop("_v")
+    # A version can arrive in several batches, so its stored rows count along with the new ones.
+    fresh = batch.unionByName(stored).withColumn("_v", vkey).join(advanced, [*unit_keys, "_v"], "left_semi").drop("_v")
     fresh = fresh.groupBy(*row_keys).agg(
         F.max(F.struct(*[F.col(c) for c in columns if c not in row_keys])).alias("_r")
     ).select(*row_keys, "_r.*").select(*columns)
-    touched = fresh.select(*partition_cols).distinct()
-    keep = (
-        stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in partition_cols], "left_semi")
-        .join(advanced.select(*unit_keys), list(unit_keys), "left_anti")
+
+    def same_partition(a: DataFrame, b: DataFrame) -> list[Column]:
+        return [a[c].eqNullSafe(b[c]) for c in partition_cols]
+
+    # A unit can move to another partition; the one it leaves is rebuilt too.
+    left = stored.join(advanced.select(*unit_keys), list(unit_keys), "left_semi")
+    touched = fresh.select(*partition_cols).union(left.select(*partition_cols)).distinct().checkpoint()
+    keep = stored.join(touched, same_partition(stored, touched), "left_semi").join(
+        advanced.select(*unit_keys), list(unit_keys), "left_anti"
     )
     merged = keep.unionByName(fresh).checkpoint()
+    # Overwriting leaves a partition alone that gets no row, so an emptied one gets a row without keys.
+    emptied = touched.join(merged, same_partition(touched, merged), "left_anti").select(
+        *[F.col(f.name) if f.name in partition_cols else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    )
     (
-        merged.hint("rebalance", *partition_cols)
+        merged.unionByName(emptied)
+        .hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -85,3 +85,21 @@ def test_shots_vs_xg_joins_on_game_and_team(spark):
     )
     got = sorted(tuple(r) for r in A.match_event_shots_vs_xg(events, shots).collect())
     assert got == [("g1", "Blues", 0, 1, 0.1), ("g1", "Reds", 1, 1, 0.75)]
+
+
+def test_outcomes_of_passes_belong_to_whoever_acts_next(spark):
+    actions = spark.createDataFrame(
+        [
+            (1, 0, 1, 1, 0.0, 7, 70, 0.0, 0.0, 9.0, 0.0, "pass", "success", "foot", True),
+            (1, 1, 2, 1, 1.0, 7, 71, 9.0, 0.0, 20.0, 0.0, "pass", "fail", "foot", True),
+            (1, 2, 3, 1, 2.0, 8, 80, 20.0, 0.0, 20.0, 0.0, "clearance", "success", "foot", False),
+        ],
+        "game_id long, action_id int, original_event_id long, period_id int, time_seconds double, team_id long, "
+        "player_id long, start_x double, start_y double, end_x double, end_y double, type_name string, "
+        "result_name string, bodypart_name string, is_home boolean",
+    )
+    got = {
+        r["type_name"]: (r["player_id"], r["team_id"], r["is_home"])
+        for r in A.atomic_actions(actions).collect() if r["type_name"] in ("receival", "interception")
+    }
+    assert got == {"receival": (71, 7, True), "interception": (80, 8, False)}

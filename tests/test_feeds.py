@@ -204,23 +204,6 @@ def test_loader_tables_link_up(spark, feed):
     assert [(r["game_id"], r["n_teams"], r["n_players"], r["n_events"]) for r in summary] == [(1, 2, 2, 3)]
 
 
-def test_team_ratings_best_eleven(spark):
-    rows = []
-    for i in range(13):
-        overall = 60 + i  # players 0..12; the best eleven are 62..72
-        rows.append((i, 1, 5, f"P{i}", "Overall rating", str(overall), 1))
-        rows.append((i, 1, 5, f"P{i}", "Finishing", "70+2", 1))
-    rows.append((99, 1, 6, "Solo", "Finishing", "50", 1))  # a squad with no overall rating
-    cells = spark.createDataFrame(
-        rows, "player_id bigint, version_id bigint, team_id bigint, player string, label string, score string, layout int"
-    )
-    got = {r["team_id"]: r for r in ratings.team_ratings(cells).collect()}
-    assert got[5]["overall"] == round(sum(range(62, 73)) / 11)
-    assert got[5]["players"] == 13
-    assert got[6]["overall"] is None
-    assert got[5]["transfer_budget"] is None
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("n", [3, 7])
 def test_rolling_mean_matches_window_sql(spark, folder, n):

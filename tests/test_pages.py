@@ -159,3 +159,21 @@ def test_script_json_extract(spark):
     df = spark.createDataFrame([(1, "p.html", T, html)], PAGE_SCHEMA)
     got = {r["name"]: (r["form"], r["value"], r["is_json"]) for r in ref.script_json_extract(df).collect()}
     assert got == {"a": ("json_parse", '{"k": "é"}', True), "b": ("literal", "[1, 2]", True)}
+
+
+def test_deeply_nested_pages_and_several_links_in_one_element():
+    from pitchframe.sources.html import parse
+
+    root = parse("<div class='scorebox'><strong><a href='/a'>A</a><a href='/b'>B</a></strong></div>" + "<i>" * 3000 + "x")
+    assert root.text() == "ABx"
+    assert len(root.find_all("i")) == 3000
+
+
+def test_script_values_may_hold_semicolons_tags_and_wide_characters(spark):
+    from pitchframe.plans.reference import script_json_extract
+
+    # Page made up for the test.
+    html = r"""<script>var a = {"k": "x;y", "t": "<b>"}; var b = JSON.parse('{"e": "\\ud83d\\ude00"}');</script>"""
+    pages = spark.createDataFrame([(1, "p", html.replace("\\\\", "\\"))], "page_id long, path string, html string")
+    got = {r["name"]: r["value"] for r in script_json_extract(pages).collect()}
+    assert got == {"a": '{"k": "x;y", "t": "<b>"}', "b": '{"e": "\U0001f600"}'}

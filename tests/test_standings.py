@@ -103,8 +103,8 @@ def test_scores_league_table_counts_every_finished_game(spark, tables):
         assert r["pts"] == 3 * r["w"] + r["d"]
     top = [r for r in got if r["league"] == "AAA-One" and r["season"] == "2021" and r["position"] == 1]
     assert [r["team"] for r in top] == ["Blues"]
-    unknown = [r for r in got if r["league"] is None]
-    assert {r["team"] for r in unknown} == {"Whites", "Greens"}
+    # Teams of leagues outside the catalog don't share a table.
+    assert all(r["league"] is not None for r in got)
 
 
 def test_team_match_logs_for_and_against_mirror_each_other(spark, tables):

@@ -117,3 +117,37 @@ def test_fixture_refresh_replaces_only_newer_landings(spark, scratch_dir):
     # An older landing of game 1 that arrives late changes nothing.
     land_fixtures(landing, "c.parquet", [(1, "2020/2021", 0, None, None, 1)])
     assert run() == {1: (100, 3, "2021"), 2: (0, None, "2122")}
+
+
+def test_a_poll_split_over_files_and_runs_keeps_all_its_events(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    land(landing, "p1.parquet", 1, 10, [(1, 10.0), (2, 20.0)])
+    run(spark, scratch_dir)
+    land(landing, "p2.parquet", 1, 10, [(3, 30.0), (4, 40.0)])
+    assert run(spark, scratch_dir) == {(1, 1): 10.0, (1, 2): 20.0, (1, 3): 30.0, (1, 4): 40.0}
+
+
+def test_tables_stored_as_folders_give_the_batch_answer(spark, sf_tiny, scratch_dir):
+    for name in ("match_events", "fixtures"):
+        spark.read.parquet(f"{sf_tiny}/{name}.parquet").repartition(4).write.parquet(f"{scratch_dir}/{name}.parquet")
+    spark.read.parquet(f"{sf_tiny}/league_catalog.parquet").write.parquet(f"{scratch_dir}/league_catalog.parquet")
+    events = spark.read.parquet(f"{sf_tiny}/match_events.parquet")
+    newest = events.groupBy("game_id").agg({"fetched_at": "max"}).withColumnRenamed("max(fetched_at)", "fetched_at")
+    want = events.join(newest, ["game_id", "fetched_at"]).select("game_id", "id").distinct().count()
+    assert jobs.live_event_feed(spark, scratch_dir).count() == want > 0
+    fixtures = spark.read.parquet(f"{sf_tiny}/fixtures.parquet").select("provider", "game_id").distinct().count()
+    assert jobs.incremental_fixture_refresh(spark, scratch_dir).count() == fixtures > 0
+
+
+def test_a_corrected_season_moves_the_game(spark, sf_tiny, scratch_dir):
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+    catalog = spark.read.parquet(f"{sf_tiny}/league_catalog.parquet")
+    rows = spark.read.parquet(f"{sf_tiny}/fixtures.parquet").where("provider = 'scores'").orderBy("game_id").limit(1)
+    later = rows.selectExpr("* except (season_text, fetched_at)", "'18/19' season_text",
+                            "fetched_at + interval 1 day fetched_at").select(*rows.columns)
+    for part in (rows, later):
+        part.write.mode("append").parquet(landing)
+        jobs.update_fixture_table(spark, landing, table, f"{scratch_dir}/stream", rows.schema, catalog)
+    got = jobs.read_fixture_table(spark, table, rows.schema).collect()
+    assert [r["season_text"] for r in got] == ["18/19"]
