@@ -13,6 +13,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Letters that Unicode normalisation leaves alone, then ASCII punctuation.
@@ -54,7 +56,7 @@ class WordEncoder:
         return "".join(p for p, _ in t.pre_tokenizer.pre_tokenize_str(text)) if t.pre_tokenizer else text
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number: dict[str, int] = {}
         self.stems: dict[str, int] = {}
         self.tails: dict[str, list[int]] = {}
         self.first, self.size, self.flat = array("q"), array("q"), array("I")
@@ -71,11 +73,10 @@ class WordEncoder:
             at = self.stems[seen] = self._add([t.id for t in self.tokenizer.model.tokenize(seen)])
         return at
 
-    def _word(self, word: bytes) -> int:
-        text = word.decode()
-        plain = PLAIN_WORD.fullmatch(text) if self.by_letters else None
+    def _word(self, word: str) -> int:
+        plain = PLAIN_WORD.fullmatch(word) if self.by_letters else None
         if plain is None:
-            return self._add(self._ids(text))
+            return self._add(self._ids(word))
         at = self._stem(plain[1])
         if not plain[2]:
             return at
@@ -91,18 +92,21 @@ class WordEncoder:
         """All ids in a row as unsigned 32-bit integers, and how many each text has."""
         if len(self.number) > self.most_words:
             self._forget()
-        split = [t.encode().split() if t else [] for t in texts]
-        words = [w for ws in split for w in ws]
-        for w in set(words).difference(self.number):
-            self.number[w] = self._word(w)
-        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        # Empty words, as at the ends of a text, have no ids.
+        words = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.string()))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for w in distinct:
+            if w not in self.number:
+                self.number[w] = self._word(w)
+        numbers = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))
+        at = numbers[coded.indices.to_numpy()]
         size = np.array(self.size, np.int64)[at]
         ends = np.cumsum(size)
         total = int(ends[-1]) if len(ends) else 0
         place = np.arange(total) + np.repeat(np.array(self.first, np.int64)[at] - ends + size, size)
         ids = np.array(self.flat, np.uint32)[place]
-        words_before = np.cumsum([0, *map(len, split)])
-        ids_before = np.concatenate([[0], ends])[words_before]
+        ids_before = np.concatenate([[0], ends])[words.offsets.to_numpy()]
         return ids, np.diff(ids_before)
 
 
