@@ -9,8 +9,8 @@ candidates, which may overlap: anything around an ``@``, any long run of digits
 and separators, any word with four digits in a row.  Boosted trees score each
 candidate by its format and its surroundings.  They learn from the corpus
 itself: a candidate that covers a checked span is an example of personal data,
-any other is a counter-example.  A part of the examples is held out to choose
-the score above which a candidate is reported (kind ``other``).
+any other is a counter-example.  The trees learn from a sample; all other
+candidates choose the score above which one is reported (kind ``other``).
 
 Everything runs inside the document's row with SQL functions, without a
 shuffle.  A null text counts as empty and has no spans; repeated rows and rows
@@ -174,35 +174,38 @@ def fit_personal_data(
 ) -> PersonalDataModel:
     """Learn what personal data looks like from the checked spans of ``docs``.
 
-    ``max_examples`` bounds the candidates used, chosen by a hash over all
-    documents.  Every fifth of them is held out; the threshold is the lowest
-    score at which ``precision`` of the held-out candidates above it cover a
-    checked span.  With only one class of example, or fewer than
+    ``max_examples`` bounds the candidates that the trees learn from, drawn by a
+    hash of the document and the place in it, so that each candidate has the same
+    chance however many look like it.  Every fifth is held out from the draw.  The
+    threshold is the lowest score at which ``precision`` of all candidates above
+    it that the trees have not learned from cover a checked span.  With only one class of example, or fewer than
     ``least_held_out`` held-out ones, nothing is added to the checked spans.
     """
-    found = _with_candidates(docs.select(text), text, "_found").select("_found")
+    key = [F.col("doc_id")] if "doc_id" in docs.columns else []
+    document = F.xxhash64(*key, F.col(text)).alias("_document")
+    found = _with_candidates(docs.select(text, document), text, "_found").select("_document", "_found")
     checked = _all_checked(F.col("_found"))
-    examples = (
+    candidates = saved(
         found.where(F.size("_found.candidates") > 0)
-        .select(F.explode(F.transform(
+        .select("_document", F.explode(F.transform(
             F.col("_found.candidates"),
             lambda c: F.struct(
+                c["start"].alias("start"),
+                c["end"].alias("end"),
                 c["features"].alias("features"),
                 F.exists(checked, lambda s: _overlaps(c, s)).cast("double").alias("label"),
             ),
         )).alias("e"))
-        .select("e.features", "e.label", F.xxhash64("e.features", F.lit(11)).alias("draw"))
-        .orderBy("draw", "label")
-        .limit(max_examples)
+        .select("e.features", "e.label", F.xxhash64("_document", "e.start", "e.end").alias("draw"))
     )
-    examples = saved(examples)
     held = F.pmod("draw", F.lit(5)) == 0
-    classes = {r["label"]: r["n"] for r in examples.where(~held).groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if len(classes) < 2:
+    examples = saved(candidates.where(~held).orderBy("draw").limit(max_examples))
+    classes, last = examples.agg(F.count_distinct("label"), F.max("draw")).first()
+    if classes < 2:
         return PersonalDataModel()
-    trees = fit_trees(examples.where(~held))
+    trees = fit_trees(examples.select("features", "label"))
     scores = (
-        examples.where(held)
+        candidates.where(held | (F.col("draw") > last))
         .groupBy(F.round(margin(trees, F.col("features")), 2).alias("score"))
         .agg(F.count("*").alias("n"), F.sum("label").alias("right"))
         .orderBy(F.desc("score"))
