@@ -54,11 +54,11 @@ def luhn_valid(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), n), F.lit(0), weighed) % 10 == 0
 
 
-def checked_spans(text: Column, has_at: Column, has_digits: Column) -> dict[str, Column]:
+def checked_spans(text: Column, has_at: Column) -> dict[str, Column]:
     """The spans of each kind that pass its check.
 
-    ``has_at`` and ``has_digits`` say whether the text has an ``@`` or two
-    digits in a row; texts without skip the searches that need them.
+    ``has_at`` says whether the text has an ``@``; texts without skip the search
+    for addresses.
     """
 
     def card_ok(s: Column) -> Column:
@@ -71,7 +71,7 @@ def checked_spans(text: Column, has_at: Column, has_digits: Column) -> dict[str,
             found_spans(text, IP, text.rlike(r"[0-9]\.[0-9]")),
             lambda s: s["match"].rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"),
         ),
-        "card": F.filter(found_spans(text, CARD, has_digits), card_ok),
+        "card": F.filter(found_spans(text, CARD, text.rlike(r"[0-9][\x20-]?[0-9]")), card_ok),
         "phone": F.filter(
             found_spans(text, PHONE, F.contains(text, F.lit("+"))),
             lambda s: F.length(F.regexp_replace(s["match"], "[^0-9]", "")).between(9, 15),
@@ -114,20 +114,18 @@ def _overlaps(a: Column, b: Column) -> Column:
 def _with_candidates(docs: DataFrame, text: str, found: str) -> DataFrame:
     """Add ``found``: checked spans by kind, and candidates with their features."""
     body = text_or_empty(text)
-    at, digits = F.col(f"__{found}_at"), F.col(f"__{found}_digits")
-    docs = docs.withColumns({
-        f"__{found}_at": F.contains(body, F.lit("@")), f"__{found}_digits": body.rlike("[0-9]{2}")
-    })
-    worth = {"at": at, "digits": digits, "word": digits}
+    at = F.col(f"__{found}_at")
+    docs = docs.withColumn(f"__{found}_at", F.contains(body, F.lit("@")))
+    worth = {"at": at, "digits": body.rlike(r"[0-9][\x20().-]{0,2}[0-9]"), "word": body.rlike("[0-9]{4}")}
     proposed = F.array_distinct(F.concat(*[found_spans(body, p, worth[k]) for k, p in GENERATORS.items()]))
-    spans = checked_spans(body, at, digits)
+    spans = checked_spans(body, at)
     checked = F.struct(*[spans[k].alias(k) for k in KINDS])
     described = F.transform(
         proposed,
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _features(body, s).alias("features")),
     )
     return docs.withColumn(found, F.struct(checked.alias("checked"), described.alias("candidates"))).drop(
-        f"__{found}_at", f"__{found}_digits"
+        f"__{found}_at"
     )
 
 
