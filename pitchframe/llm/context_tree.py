@@ -8,13 +8,14 @@ how well each described the corpus, so that long contexts count where they help.
 The result is a probability for each text, in other words its code length.
 
 Spark counts all byte sequences of the training texts and adds them up to
-contexts.  Scoring needs the contexts on every worker: those that occur at least
-once in ``MOST_NODES`` decisions are kept, which bounds their number; the others
-leave the decision to the next shorter context.  Until a corpus is that large,
-all contexts are kept.
+contexts, from the longest to the shortest.  On the way back each context passes
+its mixture on to the longer ones, so that every sequence ends up with one
+probability.  All contexts count, however rare; one that the corpus does not have
+leaves the decision to the next shorter context.  The workers look up the most
+frequent ``MOST_SEQUENCES`` sequences; the others are joined.
 
 Beside it stands a plain unigram score with add-one smoothing.  Frequent words are
-looked up on the workers, bounded the same way; the others are joined.  Words are
+looked up on the workers too, and the others joined.  Words are
 told apart by a 64-bit hash.
 
 A null text counts as empty and consists of its end alone.  Repeated rows are
@@ -40,7 +41,7 @@ from pitchframe.llm.tokens import in_chunks
 DEPTH = 4
 #: Stands before and after every text; no UTF-8 text has this byte.
 EDGE = 255
-MOST_NODES = 1 << 21
+MOST_SEQUENCES = 1 << 21
 MOST_WORDS = 1 << 20
 #: Hash that Spark's ``xxhash64`` uses.
 SEED = 42
@@ -67,11 +68,12 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in words), np.uint64, len(words)).view(np.int64)
 
 
-def node_keys(grams: np.ndarray, depth: int, bit: int) -> np.ndarray:
-    """The context of one decision at a depth: its bytes, the bits already known, and the depth."""
-    context = (grams >> np.uint64(8)) & np.uint64((1 << (8 * depth)) - 1)
-    known = (grams & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)
-    return ((context << np.uint64(8)) | known) << np.uint64(3) | np.uint64(depth)
+def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key is, and whether it is there at all."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return at, sorted_keys[at] == keys
 
 
 def count_corpus(docs: DataFrame) -> DataFrame:
@@ -94,99 +96,93 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     return rows.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def count_nodes(grams: DataFrame) -> DataFrame:
-    """How often each context's decision was 0 and 1."""
+def log_gamma(x: Column) -> Column:
+    """Stirling's series after moving the argument up by eight."""
+    shift = x
+    for i in range(1, 8):
+        shift = shift * (x + i)
+    y = x + 8
+    return (y - 0.5) * F.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(shift)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            key, n = b["key"].to_numpy().astype(np.uint64), b["n"].to_numpy()
-            for depth in range(DEPTH + 1):
-                for bit in range(8):
-                    nodes, at = np.unique(node_keys(key, depth, bit), return_inverse=True)
-                    one = (key >> np.uint64(7 - bit)) & np.uint64(1) == 1
-                    ones = np.bincount(at, np.where(one, n, 0), len(nodes)).astype(np.int64)
-                    every = np.bincount(at, n, len(nodes)).astype(np.int64)
-                    yield pd.DataFrame({"node": nodes.astype(np.int64), "zeros": every - ones, "ones": ones})
 
-    counts = grams.mapInPandas(run, "node long, zeros long, ones long")
-    return counts.groupBy("node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+def log_chances(grams: DataFrame) -> DataFrame:
+    """Log probability of each sequence's last byte after the others, mixed over all depths.
 
+    ``grams`` has each ``key`` once, with its count ``n`` in the corpus, which may
+    be 0.  Returns ``key`` and ``log10``.
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Stirling's series after moving the argument up by eight."""
-    shift = np.zeros_like(x)
-    for i in range(8):
-        shift += np.log(x + i)
-    y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
-
-
-class ContextTree:
-    """Contexts with their estimate and the weight of stopping there."""
-
-    def __init__(self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray):
-        order = np.argsort(nodes)
-        self.nodes = nodes[order].astype(np.uint64)
-        a, b = zeros[order].astype(float), ones[order].astype(float)
-        self.one = ((b + 0.5) / (a + b + 1)).astype(np.float32)
-        own = log_gamma(a + 0.5) + log_gamma(b + 0.5) - 2 * log_gamma(np.array(0.5)) - log_gamma(a + b + 1)
-        depth = (self.nodes & np.uint64(7)).astype(int)
-        deeper, seen = np.zeros(len(a)), np.zeros(len(a))
-        self.stop = np.ones(len(a), np.float32)
-        weighted = own.copy()
-        for d in range(DEPTH, -1, -1):
-            here = np.flatnonzero(depth == d)
-            if d < DEPTH:
-                # Decisions of contexts that were not kept count as if this node had coded them.
-                rest = 1 - seen[here] / (a[here] + b[here])
-                split = deeper[here] + rest * own[here]
-                weighted[here] = np.logaddexp(own[here], split) - np.log(2)
-                self.stop[here] = np.exp(own[here] - np.log(2) - weighted[here])
-            if d:
-                parent, found = self.find(self._parents(self.nodes[here], d))
-                np.add.at(deeper, parent[found], weighted[here][found])
-                np.add.at(seen, parent[found], (a + b)[here][found])
-
-    @staticmethod
-    def _parents(nodes: np.ndarray, depth: int) -> np.ndarray:
-        known = (nodes >> np.uint64(3)) & np.uint64(255)
-        context = (nodes >> np.uint64(11)) & np.uint64((1 << (8 * (depth - 1))) - 1)
-        return ((context << np.uint64(8)) | known) << np.uint64(3) | np.uint64(depth - 1)
-
-    def find(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.nodes):
-            return np.zeros(len(nodes), np.int64), np.zeros(len(nodes), bool)
-        at = np.minimum(np.searchsorted(self.nodes, nodes), len(self.nodes) - 1)
-        return at, self.nodes[at] == nodes
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log probability of each byte after its context, mixed over all depths."""
-        total = np.zeros(len(grams))
-        for bit in range(8):
-            chance, left, last = np.zeros(len(grams)), np.ones(len(grams)), np.full(len(grams), 0.5)
-            for depth in range(DEPTH + 1):
-                at, found = self.find(node_keys(grams, depth, bit))
-                if len(self.nodes):
-                    chance += np.where(found, left * self.stop[at] * self.one[at], 0)
-                    left *= np.where(found, 1 - self.stop[at], 1)
-                    last = np.where(found, self.one[at], last)
-            chance += left * last
-            one = (grams >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            total += np.log10(np.where(one, chance, 1 - chance))
-        return total
-
-
-def fit_tree(counts: DataFrame, most_nodes: int = MOST_NODES) -> ContextTree:
-    """The tree of the contexts that occur at least once in ``most_nodes`` decisions."""
-    grams = counts.where("kind = 0").select("key", "n")
-    decisions = 8 * (DEPTH + 1) * (grams.agg(F.sum("n")).first()[0] or 0)
-    kept = count_nodes(grams).where(F.col("zeros") + F.col("ones") >= decisions / most_nodes).toPandas()
-    return ContextTree(kept["node"].to_numpy(), kept["zeros"].to_numpy(), kept["ones"].to_numpy())
-
-
-def score_documents(docs: DataFrame, counts: DataFrame, most_words: int = MOST_WORDS) -> DataFrame:
+    A node is a context with the bits already known of the next byte.  It has at
+    most 256 nodes of the next depth below it, so no join or sum meets a large key.
+    """
+    zeros, ones = F.col("zeros"), F.col("ones")
+    own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
+    decisions = grams.selectExpr("key", "n", "explode(sequence(0, 7)) as bit").selectExpr(
+        "shiftleft(shiftright(key, 8), 8) | shiftleft(1, bit) | shiftright(key & 255, 8 - bit) as node",
+        "shiftright(key, 7 - bit) & 1 as one", "n",
+    )
+    deepest = decisions.groupBy("node").agg(
+        F.sum(F.col("n") * (1 - F.col("one"))).alias("zeros"), F.sum(F.col("n") * F.col("one")).alias("ones")
+    )
+    levels = [saved(deepest.withColumn("weighted", own).withColumn("stop", F.lit(1.0)))]
+
+    def above(depth: int) -> Column:
+        return F.col("node").bitwiseAND(F.lit((1 << (8 * depth)) - 1))
+
+    for depth in range(DEPTH, 0, -1):
+        level = levels[-1].groupBy(above(depth).alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper")
+        ).withColumn("own", own)
+        either = F.greatest("own", "deeper") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("deeper"))))
+        level = level.withColumn("weighted", either - np.log(2))
+        levels.append(saved(level.select(
+            "node", "zeros", "ones", "weighted", F.exp(F.col("own") - np.log(2) - F.col("weighted")).alias("stop")
+        )))
+
+    # What the shorter contexts give to a 1, the weight they leave, and the estimate of the longest one seen.
+    given, left, last = F.lit(0.0), F.lit(1.0), F.lit(0.5)
+    nodes = levels.pop()
+    for depth in range(DEPTH + 1):
+        if depth:
+            shorter = nodes.withColumnRenamed("node", "above")
+            nodes = levels.pop().withColumn("above", above(depth)).join(shorter, "above")
+            given, left, last = F.col("given"), F.col("left"), F.col("last")
+        seen, one = zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1)
+        nodes = nodes.select(
+            "node",
+            F.when(seen, given + left * F.col("stop") * one).otherwise(given).alias("given"),
+            F.when(seen, left * (1 - F.col("stop"))).otherwise(left).alias("left"),
+            F.when(seen, one).otherwise(last).alias("last"),
+        )
+    chance = F.struct(F.col("node").bitwiseAND(F.lit(255)), F.col("given") + F.col("left") * F.col("last"))
+    contexts = nodes.groupBy(F.shiftright("node", 8).alias("context")).agg(
+        F.map_from_entries(F.collect_list(chance)).alias("chances")
+    )
+    total = F.lit(0.0)
+    for bit in range(8):
+        known = F.shiftright(F.col("key").bitwiseAND(F.lit(255)), 8 - bit).bitwiseOR(F.lit(1 << bit))
+        p = F.col("chances")[known]
+        total = total + F.log10(F.when(F.shiftright("key", 7 - bit).bitwiseAND(F.lit(1)) == 1, p).otherwise(1 - p))
+    return grams.withColumn("context", F.shiftright("key", 8)).join(contexts, "context").select("key", total.alias("log10"))
+
+
+def least_uses(grams: DataFrame, most: int) -> int:
+    """A number of uses that at most ``most`` sequences reach."""
+    sizes = grams.groupBy(F.floor(F.log2("uses")).alias("power")).agg(F.count("*").alias("n")).orderBy(F.desc("power"))
+    kept = 0
+    for r in sizes.collect():
+        kept += r["n"]
+        if kept > most:
+            return 2 << r["power"]
+    return 0
+
+
+def score_documents(
+    docs: DataFrame, counts: DataFrame, most_words: int = MOST_WORDS, most_sequences: int = MOST_SEQUENCES
+) -> DataFrame:
     """Both scores of every document, from the counts of a training corpus.
 
+    The corpus has all documents that are not held out.
+
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score``, ``score`` (log10 probabilities) and ``bits_per_byte``.
     """
@@ -194,13 +190,22 @@ def score_documents(docs: DataFrame, counts: DataFrame, most_words: int = MOST_W
     words = counts.where("kind > 0")
     total, distinct = words.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
-    frequent = words.where(F.col("n") >= total / most_words).where("kind = 1").orderBy("key").toPandas()
+    frequent = words.where(F.col("n") >= total / most_words).where("kind = 1").orderBy("key").toArrow()
     ends = words.where("kind = 2").agg(F.sum("n")).first()[0] or 0
-    model = spark.sparkContext.broadcast((fit_tree(counts), frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    trained = counts.where("kind = 0").select("key", "n", F.col("n").alias("uses"))
+    new = count_corpus(docs.where("held_out")).where("kind = 0").select("key", F.lit(0).alias("n"), F.col("n").alias("uses"))
+    grams = saved(trained.unionByName(new).groupBy("key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
+    least_used = least_uses(grams, most_sequences)
+    logs = saved(log_chances(grams.select("key", "n")).join(grams.select("key", "uses"), "key"))
+    common = logs.where(F.col("uses") >= least_used).select("key", "log10").orderBy("key").toArrow()
+    model = spark.sparkContext.broadcast((
+        common["key"].to_numpy().astype(np.uint64), common["log10"].to_numpy(),
+        frequent["key"].to_numpy(), frequent["n"].to_numpy(),
+    ))
     least = float(np.log10(total + distinct + 1))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, known, known_n = model.value
+        sequences, sequence_logs, known, known_n = model.value
         row = TaskContext.get().partitionId() << 40
         for b in batches:
             texts = b["text"].tolist()
@@ -210,8 +215,15 @@ def score_documents(docs: DataFrame, counts: DataFrame, most_words: int = MOST_W
                 owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
                 pairs = np.sort(grams << np.uint64(24) | owner)
                 first = np.flatnonzero(np.concatenate([[True], pairs[1:] >> np.uint64(24) != pairs[:-1] >> np.uint64(24)]))
-                logs = np.repeat(tree.log10(pairs[first] >> np.uint64(24)), np.diff(np.append(first, len(pairs))))
-                score = np.bincount((pairs & np.uint64((1 << 24) - 1)).astype(np.int64), logs, len(sizes))
+                distinct_grams, times = pairs[first] >> np.uint64(24), np.diff(np.append(first, len(pairs)))
+                place, common_one = find(sequences, distinct_grams)
+                logs = np.where(common_one, sequence_logs[place], 0) if len(sequences) else np.zeros(len(first))
+                owner = (pairs & np.uint64((1 << 24) - 1)).astype(np.int64)
+                score = np.bincount(owner, np.repeat(logs, times), len(sizes))
+                other = np.flatnonzero(np.repeat(~common_one, times))
+                other = other[np.argsort(owner[other], kind="stable")]
+                other_cuts = np.searchsorted(owner[other], np.arange(1, len(sizes)))
+                other_grams = np.split((pairs[other] >> np.uint64(24)).astype(np.int64), other_cuts)
 
                 number: dict[bytes, int] = {}
                 split = [(t or "").encode().lower().split() for t in texts[cut]]
@@ -220,8 +232,7 @@ def score_documents(docs: DataFrame, counts: DataFrame, most_words: int = MOST_W
                     (number.setdefault(w, len(number)) for ws in split for w in ws), np.int64, int(n_words.sum())
                 )
                 hashes = word_hashes(list(number))
-                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-                hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+                at, hit = find(known, hashes)
                 value = np.log10(np.where(hit, known_n[at] if len(known) else 0, 0) + 1.0)
                 who = np.repeat(np.arange(len(split)), n_words)
                 base = np.bincount(who, value[ids], len(split)) + np.log10(ends + 1.0)
@@ -232,12 +243,13 @@ def score_documents(docs: DataFrame, counts: DataFrame, most_words: int = MOST_W
                     "row": row + np.arange(len(split)), "doc_id": part["doc_id"].to_numpy(object),
                     "held_out": part["held_out"], "n_tokens": n_words + 1, "n_known": n_known,
                     "base": base, "score": score, "n_bytes": sizes - 1, "rare": np.split(rare, cuts),
+                    "rare_grams": other_grams,
                 })
                 row += len(split)
 
     schema = (
         "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
-        "n_bytes long, rare array<long>"
+        "n_bytes long, rare array<long>, rare_grams array<long>"
     )
     scored = saved(docs.select("doc_id", "text", "held_out").mapInPandas(run, schema))
     # Words that the workers don't know: add what the corpus has on them.
@@ -247,14 +259,20 @@ def score_documents(docs: DataFrame, counts: DataFrame, most_words: int = MOST_W
         .groupBy("row")
         .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
     )
-    n_tokens = F.col("n_tokens")
-    return scored.drop("rare").join(more, "row", "left").select(
+    more_score = (
+        scored.select("row", F.explode("rare_grams").alias("key"))
+        .join(logs.where(F.col("uses") < least_used).select("key", "log10"), "key")
+        .groupBy("row")
+        .agg(F.sum("log10").alias("more_score"))
+    )
+    n_tokens, score = F.col("n_tokens"), F.col("score") + F.coalesce("more_score", F.lit(0.0))
+    return scored.drop("rare", "rare_grams").join(more, "row", "left").join(more_score, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more", F.lit(0.0)) - n_tokens * least).alias("base_score"),
-        "score",
-        (-F.col("score") / np.log10(2) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+        score.alias("score"),
+        (-score / np.log10(2) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
     )
 
 

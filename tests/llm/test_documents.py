@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from math import lgamma, log, pi
 
 import numpy as np
 import pytest
@@ -158,6 +159,64 @@ def test_scores_match_word_counts_and_prefer_familiar_text(spark):
     assert got[100]["bits_per_byte"] < 2 < got[101]["bits_per_byte"]
 
 
+def plain_log10(corpus: list[str], texts: list[str]) -> list[float]:
+    """Context-tree weighting on plain dictionaries, with every context of the corpus."""
+    edge, depths = bytes([context_tree.EDGE]), range(context_tree.DEPTH + 1)
+
+    def decisions(t: str):
+        data = edge * context_tree.DEPTH + t.lower().encode() + edge
+        for i in range(context_tree.DEPTH, len(data)):
+            for bit in range(8):
+                known = (data[i] | 256) >> (8 - bit)
+                yield [(data[i - d : i], known) for d in depths], data[i] >> (7 - bit) & 1
+
+    seen: dict = {}
+    for t in corpus:
+        for path, one in decisions(t):
+            for node in path:
+                seen.setdefault(node, [0, 0])[one] += 1
+    own = {k: lgamma(a + 0.5) + lgamma(b + 0.5) - log(pi) - lgamma(a + b + 1) for k, (a, b) in seen.items()}
+    deeper: Counter = Counter()
+    stop = {}
+    for node in sorted(seen, key=lambda k: -len(k[0])):
+        context, known = node
+        weighted = own[node]
+        if len(context) < context_tree.DEPTH:
+            weighted = np.logaddexp(own[node], deeper[node]) - log(2)
+            stop[node] = np.exp(own[node] - log(2) - weighted)
+        if context:
+            deeper[context[1:], known] += weighted
+    totals = []
+    for text in texts:
+        total = 0.0
+        for path, one in decisions(text):
+            chance, left, last = 0.0, 1.0, 0.5
+            for node in path:
+                if node in seen:
+                    a, b = seen[node]
+                    last = (b + 0.5) / (a + b + 1)
+                    chance += left * stop.get(node, 1) * last
+                    left *= 1 - stop.get(node, 1)
+            chance += left * last
+            total += np.log10(chance if one else 1 - chance)
+        totals.append(total)
+    return totals
+
+
+def test_rare_contexts_count_in_a_larger_corpus(spark):
+    corpus = [" ".join(words(seed, 400)) for seed in range(30)] + ["Quartz glyphs vex øre"]
+    new = ["quartz glyphs", "vex øre jump", corpus[0][:300]]
+    rows = [(i, t, False) for i, t in enumerate(corpus)] + [(100 + i, t, True) for i, t in enumerate(new)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    counts = context_tree.count_corpus(docs.where("not held_out"))
+    expected = plain_log10(corpus, [corpus[30], *new])
+    for most in (context_tree.MOST_SEQUENCES, 100):
+        scored = context_tree.score_documents(docs, counts, most_sequences=most).collect()
+        got = {r["doc_id"]: r["score"] for r in scored}
+        assert len(scored) == len(rows)
+        assert [got[k] for k in (30, 100, 101, 102)] == pytest.approx(expected, rel=1e-5)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOC)
     assert hilbert.hilbert_shards(none, ["source"], "doc_id", 4).count() == 0
