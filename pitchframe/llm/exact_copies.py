@@ -132,7 +132,8 @@ def mark_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
         whole.join(repeated, "print", "left_semi").groupBy("text").count().where("count > 1")
         .select(F.sha2("text", 256).alias("text_sha256"))
     )
-    groups = (
+    # Saved, so that the join below reads plain exchanges and a large group can be split over tasks.
+    groups = saved(
         rows.join(repeated, "print", "left_semi")
         .groupBy("text_sha256").agg(F.max("at").alias("stays"), F.count("*").alias("group_size"))
         .join(equal, "text_sha256", "left_semi")
