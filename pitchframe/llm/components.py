@@ -13,18 +13,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps in turn: each node passes its neighbours on to
     the least node it knows, until every component is a star around its least node.
-    Each step only takes minima and joins them back, so a node with very many
-    neighbours is never gathered in one place.
+    Each step only takes minima, saves them and joins them back.  The joins read
+    plain exchanges, so Spark can split a node with very many neighbours over tasks.
     """
     links = saved(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         before = links
         # Large star: the greater neighbours of a node move to the least node it knows.
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        least = saved(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")))
         links = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         # Small star: a node and its lesser neighbours move to the least of them.
-        least = links.groupBy("a").agg(F.min("b").alias("m"))
+        least = saved(links.groupBy("a").agg(F.min("b").alias("m")))
         moved = links.join(least, "a")
         links = moved.select(F.col("b").alias("a"), F.col("m").alias("b")).union(moved.select("a", F.col("m").alias("b")))
         links = saved(links.where("a != b").distinct())

@@ -82,7 +82,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             texts = b["text"].tolist()
-            for cut in in_chunks(texts, 8_000_000):
+            for cut in in_chunks(texts, 1_000_000):
                 grams, n = np.unique(byte_sequences(texts[cut])[0], return_counts=True)
                 yield pd.DataFrame({"kind": 0, "key": grams.astype(np.int64), "n": n})
                 words: dict[bytes, int] = {}
@@ -209,21 +209,22 @@ def score_documents(
         row = TaskContext.get().partitionId() << 40
         for b in batches:
             texts = b["text"].tolist()
-            for cut in in_chunks(texts, 4_000_000):
+            for cut in in_chunks(texts, 500_000):
                 part = b.iloc[cut]
                 grams, sizes = byte_sequences(texts[cut])
                 owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-                pairs = np.sort(grams << np.uint64(24) | owner)
-                first = np.flatnonzero(np.concatenate([[True], pairs[1:] >> np.uint64(24) != pairs[:-1] >> np.uint64(24)]))
-                distinct_grams, times = pairs[first] >> np.uint64(24), np.diff(np.append(first, len(pairs)))
-                place, common_one = find(sequences, distinct_grams)
-                logs = np.where(common_one, sequence_logs[place], 0) if len(sequences) else np.zeros(len(first))
+                # Each sequence of each text once, with how often it has it.
+                pairs, times = np.unique(grams << np.uint64(24) | owner, return_counts=True)
                 owner = (pairs & np.uint64((1 << 24) - 1)).astype(np.int64)
-                score = np.bincount(owner, np.repeat(logs, times), len(sizes))
-                other = np.flatnonzero(np.repeat(~common_one, times))
+                grams = pairs >> np.uint64(24)
+                place, common_one = find(sequences, grams)
+                logs = np.where(common_one, sequence_logs[place], 0) if len(sequences) else np.zeros(len(grams))
+                score = np.bincount(owner, logs * times, len(sizes))
+                other = np.flatnonzero(~common_one)
                 other = other[np.argsort(owner[other], kind="stable")]
                 other_cuts = np.searchsorted(owner[other], np.arange(1, len(sizes)))
-                other_grams = np.split((pairs[other] >> np.uint64(24)).astype(np.int64), other_cuts)
+                other_grams = np.split(grams[other].astype(np.int64), other_cuts)
+                other_times = np.split(times[other], other_cuts)
 
                 number: dict[bytes, int] = {}
                 split = [(t or "").encode().lower().split() for t in texts[cut]]
@@ -243,13 +244,13 @@ def score_documents(
                     "row": row + np.arange(len(split)), "doc_id": part["doc_id"].to_numpy(object),
                     "held_out": part["held_out"], "n_tokens": n_words + 1, "n_known": n_known,
                     "base": base, "score": score, "n_bytes": sizes - 1, "rare": np.split(rare, cuts),
-                    "rare_grams": other_grams,
+                    "rare_grams": other_grams, "rare_times": other_times,
                 })
                 row += len(split)
 
     schema = (
         "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
-        "n_bytes long, rare array<long>, rare_grams array<long>"
+        "n_bytes long, rare array<long>, rare_grams array<long>, rare_times array<long>"
     )
     scored = saved(docs.select("doc_id", "text", "held_out").mapInPandas(run, schema))
     # Words that the workers don't know: add what the corpus has on them.
@@ -260,13 +261,14 @@ def score_documents(
         .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
     )
     more_score = (
-        scored.select("row", F.explode("rare_grams").alias("key"))
+        scored.select("row", F.explode(F.arrays_zip("rare_grams", "rare_times")).alias("rare"))
+        .select("row", F.col("rare.rare_grams").alias("key"), F.col("rare.rare_times").alias("times"))
         .join(logs.where(F.col("uses") < least_used).select("key", "log10"), "key")
         .groupBy("row")
-        .agg(F.sum("log10").alias("more_score"))
+        .agg(F.sum(F.col("log10") * F.col("times")).alias("more_score"))
     )
     n_tokens, score = F.col("n_tokens"), F.col("score") + F.coalesce("more_score", F.lit(0.0))
-    return scored.drop("rare", "rare_grams").join(more, "row", "left").join(more_score, "row", "left").select(
+    return scored.drop("rare", "rare_grams", "rare_times").join(more, "row", "left").join(more_score, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

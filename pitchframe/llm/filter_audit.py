@@ -97,13 +97,15 @@ def failed_cells(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("source", F.lit("")).alias("part"), bits.alias("form"), F.unhex(F.sha2(text, 256)).alias("digest")
     ))
     firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # Saved, so that the join below reads plain exchanges and a large group can be split over tasks.
+    copied = saved(firsts.where("first < last").select("digest", "first"))
     known = labels.groupBy("doc_id").agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
     )
     copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)).cast("int")
     return (
         rows.join(known, "doc_id", "left")
-        .join(firsts.where("first < last").select("digest", "first"), "digest", "left")
+        .join(copied, "digest", "left")
         .groupBy("part", (F.col("form") + copy * 16).alias("failed"))
         .agg(F.count("*").alias("n"), *[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("good", "toxic")])
     )

@@ -40,6 +40,8 @@ from pitchframe.llm.tokens import in_chunks
 WORDS = 5
 SIMILARITY = 0.8
 PLACES = 48
+#: Equal places that make two sets worth comparing; a pair at the limit has fewer once in 50,000 times.
+LIKELY = 26
 DEPTH = 4
 #: Largest part whose signatures are compared at once, and largest side of a tile.
 PART = 512
@@ -173,12 +175,12 @@ def _compare_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         ids = part["set_id"]
         data = np.frombuffer(b"".join(part["data"]), np.uint32).reshape(len(ids), PLACES)
         if len(ids) == 2:
-            label = np.array([0, int((data[0] == data[1]).sum() < PLACES * (SIMILARITY - 0.2))])
+            label = np.array([0, int((data[0] == data[1]).sum() < LIKELY)])
         else:
             same = np.zeros((len(ids), len(ids)), np.uint8)
             for i in range(PLACES):
                 same += data[:, i, None] == data[None, :, i]
-            label = _spanning(same >= PLACES * (SIMILARITY - 0.2))
+            label = _spanning(same >= LIKELY)
         moved = np.flatnonzero(label != np.arange(len(label)))
         found.append((ids[moved], ids[label[moved]]))
         if last:
@@ -195,7 +197,7 @@ def candidate_links(sets: DataFrame, recall: float = 0.9999) -> DataFrame:
     rows = rows.select("set_id", _step(F.col("run"), place, F.col("data")).alias("node"))
     links = None
     for depth in range(1, DEPTH + 1):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("set_id").alias("first")).where("n > 1")
+        sizes = saved(rows.groupBy("node").agg(F.count("*").alias("n"), F.min("set_id").alias("first")).where("n > 1"))
         rows = saved(rows.join(sizes, "node"))
         small = rows.where(F.col("n") <= PART).select("node", "set_id").join(sets, "set_id")
         found = small.repartition(n, "node").sortWithinPartitions("node").mapInPandas(

@@ -34,7 +34,7 @@ class WordEncoder:
     ``most_words`` bounds the words kept; beyond it the memory starts anew.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 1_200_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 500_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.most_words = most_words
         if self._ids("a b") != self._ids("a") + self._ids("b"):
@@ -116,7 +116,7 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def in_chunks(texts: list[str | None], characters: int = 4_000_000) -> Iterator[slice]:
+def in_chunks(texts: list[str | None], characters: int = 1_000_000) -> Iterator[slice]:
     """Cut a batch where its texts reach so many characters."""
     start, seen = 0, 0
     for i, t in enumerate(texts):

@@ -33,4 +33,13 @@ def test_stages_take_effect_and_keep_the_columns(spark, scratch_dir):
     assert docs.where("doc_id is null").count() == 2
 
     packed = corpus_pipeline.run(spark, scratch_dir).collect()
-    assert {p["doc_id"] for p in packed} <= {*range(30), None}
+    assert {p["doc_id"] for p in packed} <= {*range(30), 100, None}
+    assert len({p["doc_id"] for p in packed} & {0, 100}) == 1
+
+
+def test_repeated_and_null_ids_lose_no_other_text(spark, scratch_dir):
+    one, two = (" ".join(f"{w}{i}" for i in range(120)) for w in ("ab", "cd"))
+    rows = [(1, one), (2, f"{one} more"), (2, two), (None, f"{two} more"), (None, "a third text of six words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r["text"] for r in corpus_pipeline.keep_one_copy(spark, docs, scratch_dir).collect()]
+    assert sorted(t[:4] for t in kept) == ["a th", "ab0 ", "cd0 "]
