@@ -24,16 +24,31 @@ from pitchframe.llm.tokens import tokenizer_file
 from pitchframe.session import checkpoint_dir
 
 
+def work_folder(spark: SparkSession) -> str:
+    """A new folder that all executors share."""
+    return f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+
+
+def written(docs: DataFrame, folder: str) -> DataFrame:
+    """The same rows, written to ``folder`` and read back."""
+    docs.write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, learned from the labels beside them."""
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least key of each group of near copies."""
-    others = group_near_copies(docs).where("doc_id != class_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti").withColumn("__text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "__text"]).select(*docs.columns)
+    """One document of each group of near copies.
+
+    Rows are told apart by a key of their own, so null and repeated ids lose nothing.
+    """
+    keyed = written(docs.withColumn("__row", F.monotonically_increasing_id()), f"{work_folder(spark)}/keyed")
+    groups = group_near_copies(keyed.select(F.col("__row").alias("doc_id"), "text"))
+    others = groups.where("doc_id != class_id").select(F.col("doc_id").alias("__row"))
+    return keyed.join(others, "__row", "left_anti").select(*docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +78,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents under ``sf_dir``."""
-    folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = work_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
-        docs = spark.read.parquet(f"{folder}/{i}")
+        docs = written(stage(spark, docs, sf_dir), f"{folder}/{i}")
     return docs
