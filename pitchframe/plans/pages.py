@@ -113,8 +113,8 @@ def spread_for_python(df: DataFrame, scanned: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def usable_reports(html_pages: DataFrame) -> DataFrame:
-    """The newest usable page per match-report path, with its game id.
+def newest_usable_pages(html_pages: DataFrame) -> DataFrame:
+    """The newest usable page per path.
 
     The newest page per path is chosen on slim columns (path, time, id) with
     an aggregate that Spark combines map-side, so a path fetched very many
@@ -128,10 +128,12 @@ def usable_reports(html_pages: DataFrame) -> DataFrame:
         "path", "fetched_at", "page_id", "html"
     )
     newest = latest_per_key(ok.select("path", "fetched_at", "page_id"), ["path"], ["fetched_at", "page_id"])
-    reports = ok.join(newest.select("page_id"), "page_id", "left_semi")
-    return spread_for_python(reports, html_pages).withColumn(
-        "game_id", F.regexp_extract("path", r"match_(.*)\.html", 1)
-    )
+    return spread_for_python(ok.join(newest.select("page_id"), "page_id", "left_semi"), html_pages)
+
+
+def usable_reports(html_pages: DataFrame) -> DataFrame:
+    """The newest usable page per match-report path, with its game id."""
+    return newest_usable_pages(html_pages).withColumn("game_id", F.regexp_extract("path", r"match_(.*)\.html", 1))
 
 
 def report_parts(html_pages: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pitchframe.sources.tables import Landing
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ``var name = JSON.parse('...')`` and ``var name = <literal>;`` in page scripts.
-PARSED_ASSIGNMENT = r"""(?:var|let|const)\s+([A-Za-z_$][\w$]*)\s*=\s*JSON\.parse\(\s*'((?:[^'\\]|\\.)*)'\s*\)"""
+PARSED_ASSIGNMENT = r"""(?:var|let|const)\s+([A-Za-z_$][\w$]*)\s*=\s*JSON\.parse\(\s*'((?:[^'\\]|\\.)*+)'\s*\)"""
 # A literal ends at the first semicolon outside its quoted strings.
 PLAIN_ASSIGNMENT = (
     r"""(?:var|let|const)\s+([A-Za-z_$][\w$]*)\s*=\s*(?=[\[{0-9"\-tfn])"""
@@ -185,6 +185,17 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*out)
 
 
+def typed_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cast the named text columns of ``df`` to the types that all their values fit."""
+    if not columns:
+        return df
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in columns
+    ])).alias("c")).select("c.*")
+    types = {r["name"]: r["inferred_type"] for r in inferred_types(long, "name", "value").collect()}
+    return apply_types(df, types)
+
+
 def column_type_inference(html_pages: DataFrame) -> DataFrame:
     """Inferred type of every column of the pages' id'd tables, per table kind and column name."""
     all_cells = table_cells(html_pages)

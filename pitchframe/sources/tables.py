@@ -21,6 +21,9 @@ LANDED_TABLES = (
     "match_heads",
     "html_pages",
     "rating_cells",
+    "match_sheets",
+    "report_links",
+    "site_pages",
 )
 
 

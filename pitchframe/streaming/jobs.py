@@ -36,9 +36,17 @@ def _schema_of(df: DataFrame, extra: dict[str, str]) -> StructType:
     return schema
 
 
-def live_events_stream(spark: SparkSession, landing: str, schema: StructType, glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Polls landed as Parquet files under ``landing`` as a stream."""
+def landed_stream(
+    spark: SparkSession, landing: str, schema: StructType, glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Rows landed as Parquet under ``landing``, a folder or a single file, as a stream.
+
+    File streams watch folders, so a single file is read as the only match in its folder.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(landing)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        landing, glob = path.getParent().toString(), path.getName()
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -56,7 +64,7 @@ def update_live_events(
     A poll is a whole-game snapshot, so the newest one replaces all stored
     events of its game: additions, corrections and deletions take effect.
     """
-    stream = live_events_stream(spark, landing, event_schema, glob, max_files_per_trigger).select(
+    stream = landed_stream(spark, landing, event_schema, glob, max_files_per_trigger).select(
         "*", bucket_of(F.col("game_id"), LIVE_BUCKETS).alias("bucket")
     )
     stored_schema = stream.schema
@@ -114,12 +122,7 @@ def update_fixture_table(
     code, then the greater home score.  Only league-season partitions holding
     a replaced game are rewritten.
     """
-    reader = spark.readStream.schema(fixture_schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
+    stream = landed_stream(spark, landing, fixture_schema, glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = fixture_partitions(batch, league_catalog)

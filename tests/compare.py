@@ -10,6 +10,7 @@ import pandas as pd
 TABLES = (
     "league_catalog", "team_aliases", "match_results", "elo_intervals", "fixtures", "shot_records",
     "player_match_rows", "match_events", "match_heads", "html_pages", "rating_cells",
+    "match_sheets", "report_links", "site_pages",
 )
 
 

@@ -151,3 +151,15 @@ def test_a_corrected_season_moves_the_game(spark, sf_tiny, scratch_dir):
         jobs.update_fixture_table(spark, landing, table, f"{scratch_dir}/stream", rows.schema, catalog)
     got = jobs.read_fixture_table(spark, table, rows.schema).collect()
     assert [r["season_text"] for r in got] == ["18/19"]
+
+
+def test_a_table_stored_as_one_file_lands_like_a_folder(spark, scratch_dir):
+    schema: StructType = spark.createDataFrame([], EVENT_DDL).schema
+    for name in ("one.parquet", "other.parquet"):
+        land(scratch_dir, name, 1 if name == "one.parquet" else 2, 10, [(1, 10.0), (2, 20.0)])
+    os.makedirs(f"{scratch_dir}/folder")
+    land(f"{scratch_dir}/folder", "p.parquet", 1, 10, [(1, 10.0), (2, 20.0)])
+    for i, landing in enumerate((f"{scratch_dir}/one.parquet", f"{scratch_dir}/folder")):
+        jobs.update_live_events(spark, landing, f"{scratch_dir}/table{i}", f"{scratch_dir}/stream{i}", schema)
+        stored = jobs.read_live_events(spark, f"{scratch_dir}/table{i}", schema).collect()
+        assert {(r["game_id"], r["id"], r["x"]) for r in stored} == {(1, 1, 10.0), (1, 2, 20.0)}
