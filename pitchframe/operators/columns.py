@@ -28,5 +28,6 @@ def names_in(df: DataFrame, names: Column, most: int = MOST_COLUMNS) -> list[str
 
 
 def value_at(values: Column, names: Column, name: str) -> Column:
-    """The value beside the first ``name``; null if the row has none or a blank one."""
-    return F.nullif(F.trim(F.get(values, (F.array_position(names, name) - 1).cast("int"))), F.lit(""))
+    """The value beside the first ``name``; null if the row has none or only white space there."""
+    value = F.get(values, (F.array_position(names, name) - 1).cast("int"))
+    return F.when(value.rlike(r"\S"), value)

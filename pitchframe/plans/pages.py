@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions import times as T
+from pitchframe.functions.text import link_part
 from pitchframe.operators import dimensions as dims
 from pitchframe.operators.dedupe import latest_per_key
+from pitchframe.plans.schedules import reference_schedule
 from pitchframe.session import checkpoint_dir
 from pitchframe.sources.html import extract_report_parts
 from pitchframe.sources.sinks import write_table
@@ -168,6 +170,43 @@ def reference_match_teams_job(spark: SparkSession, root: str) -> DataFrame:
     return reference_match_teams(t.html_pages, t.team_aliases)
 
 
+def report_games(
+    html_pages: DataFrame, report_links: DataFrame, fixtures: DataFrame, league_catalog: DataFrame, team_aliases: DataFrame
+) -> DataFrame:
+    """The scheduled game of each match report, so that its tables can be joined to the schedule.
+
+    The site's schedule links to its reports; of several links to one report the newest
+    counts.  ``status`` says whether a link and its game were found, ``teams_agree``
+    whether report and schedule name the same home and away team.
+    """
+    parts = report_parts(html_pages)
+    teams = _teams(parts, team_aliases).groupBy("game_id").agg(
+        F.max(F.when(F.col("is_home"), F.col("team"))).alias("_home"), F.max(F.when(~F.col("is_home"), F.col("team"))).alias("_away")
+    )
+    links = report_links.select(link_part(F.col("report_link"), 3).alias("report"), "fetched_at", F.col("game_id").alias("fixture_id"))
+    links = latest_per_key(links.filter("report is not null"), ["report"], ["fetched_at", "fixture_id"]).select("report", "fixture_id")
+    games = reference_schedule(fixtures, league_catalog, team_aliases).select(
+        F.col("game_id").alias("fixture_id"), "league", "season", "game", "date", "home_team", "away_team", F.lit(True).alias("_found")
+    )
+    status = F.when(F.col("fixture_id").isNull(), "no_link").when(F.col("_found").isNull(), "no_fixture").otherwise("matched")
+    return (
+        parts.select("game_id").join(teams, "game_id", "left")
+        .join(links, F.col("game_id") == F.col("report"), "left").join(games, "fixture_id", "left")
+        .select(
+            "game_id", "fixture_id", "league", "season", "game", "date", status.alias("status"),
+            F.when(
+                F.col("_home").isNotNull() & F.col("_away").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull(),
+                (F.col("_home") == F.col("home_team")) & (F.col("_away") == F.col("away_team")),
+            ).alias("teams_agree"),
+        )
+    )
+
+
+def report_games_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Landing(spark, root)
+    return report_games(t.html_pages, t.report_links, t.fixtures, t.league_catalog, t.team_aliases)
+
+
 def _summary_rows(parts: DataFrame, teams: DataFrame) -> DataFrame:
     """Body cells of each team's summary table with their two-level column names."""
     cells = parts.select("game_id", F.explode("cells").alias("c")).select("game_id", "c.*")
@@ -238,6 +277,22 @@ def reference_player_match_stats_job(spark: SparkSession, root: str) -> DataFram
     return reference_player_match_stats(t.html_pages, t.team_aliases)
 
 
+def _is_player() -> Column:
+    """Whether a lineup row names a player: a shirt number and a link."""
+    numbered = (F.size("cells") >= 2) & F.get(F.col("cells"), 0).try_cast("int").isNotNull()
+    return (F.col("row") > 0) & numbered & F.col("link").isNotNull()
+
+
+def report_players(html_pages: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """Each player in a report's lineups with the site's player id and the team."""
+    parts = report_parts(html_pages)
+    rows = parts.select("game_id", F.explode("lineups").alias("l")).select("game_id", "l.*").filter("block < 2")
+    players = rows.filter(_is_player()).select(
+        "game_id", (F.col("block") == 0).alias("is_home"), F.col("link").alias("player"), link_part(F.col("href"), 3).alias("player_id")
+    )
+    return players.join(_teams(parts, team_aliases).select("game_id", "is_home", "team"), ["game_id", "is_home"], "left")
+
+
 def reference_lineups(html_pages: DataFrame, team_aliases: DataFrame) -> DataFrame:
     """Both lineups of each report with starter flag and minutes from the summary table."""
     parts = report_parts(html_pages)
@@ -245,12 +300,7 @@ def reference_lineups(html_pages: DataFrame, team_aliases: DataFrame) -> DataFra
     rows = parts.select("game_id", F.explode("lineups").alias("l")).select("game_id", "l.*")
     rows = rows.filter(F.col("block") < 2).withColumn("is_home", F.col("block") == 0)
     marker = rows.filter(F.col("text") == "Bench").groupBy("game_id", "block").agg(F.min("row").alias("_bench"))
-    players = rows.filter(
-        (F.col("row") > 0)
-        & (F.size("cells") >= 2)
-        & F.get(F.col("cells"), 0).try_cast("int").isNotNull()
-        & F.col("link").isNotNull()
-    ).join(marker, ["game_id", "block"], "left")
+    players = rows.filter(_is_player()).join(marker, ["game_id", "block"], "left")
     w = Window.partitionBy("game_id", "block").orderBy("row")
     players = players.select(
         "game_id", "is_home",

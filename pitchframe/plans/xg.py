@@ -42,10 +42,10 @@ def xg_player_match_stats(
     player_match_rows: DataFrame, fixtures: DataFrame, league_catalog: DataFrame, team_aliases: DataFrame
 ) -> DataFrame:
     """Roster statistics per game, team and player for scheduled games, with keys and typed numbers."""
-    return _roster_stats(player_match_rows, fixtures, league_catalog, team_aliases).drop("_date")
+    return roster_stats(player_match_rows, fixtures, league_catalog, team_aliases).drop("_date")
 
 
-def _roster_stats(
+def roster_stats(
     player_match_rows: DataFrame, fixtures: DataFrame, league_catalog: DataFrame, team_aliases: DataFrame
 ) -> DataFrame:
     """Typed roster statistics of scheduled games, with the schedule date as ``_date``."""
@@ -142,14 +142,9 @@ def player_season_minutes(stats: DataFrame) -> DataFrame:
     )
 
 
-def _stats_with_dates(player_match_rows: DataFrame, fixtures: DataFrame, league_catalog: DataFrame,
-                      team_aliases: DataFrame) -> DataFrame:
-    return _roster_stats(player_match_rows, fixtures, league_catalog, team_aliases)
-
-
 def player_season_minutes_job(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return player_season_minutes(_stats_with_dates(t.player_match_rows, t.fixtures, t.league_catalog, t.team_aliases))
+    return player_season_minutes(roster_stats(t.player_match_rows, t.fixtures, t.league_catalog, t.team_aliases))
 
 
 def xg_player_season_stats(stats: DataFrame) -> DataFrame:
@@ -171,7 +166,7 @@ def xg_player_season_stats(stats: DataFrame) -> DataFrame:
     )
     totals = stats.groupBy("league", "season", "player_id").agg(
         F.max("player").alias("player"),
-        F.max("position").alias("position"),
+        F.mode("position", True).alias("position"),
         F.count_distinct("game_id").alias("matches"),
         F.sum("minutes").cast("bigint").alias("minutes"),
         F.sum("goals").cast("bigint").alias("goals"),
@@ -190,7 +185,7 @@ def xg_player_season_stats(stats: DataFrame) -> DataFrame:
 
 def xg_player_season_stats_job(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return xg_player_season_stats(_stats_with_dates(t.player_match_rows, t.fixtures, t.league_catalog, t.team_aliases))
+    return xg_player_season_stats(roster_stats(t.player_match_rows, t.fixtures, t.league_catalog, t.team_aliases))
 
 
 def xg_team_match_stats(shots: DataFrame, stats: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ AUTO_CLOSE = {
 PARTS_SCHEMA = (
     "page_id bigint, game_id string, "
     "teams array<struct<pos:int,name:string,href:string>>, "
-    "lineups array<struct<block:int,row:int,cells:array<string>,link:string,text:string>>, "
+    "lineups array<struct<block:int,row:int,cells:array<string>,link:string,href:string,text:string>>, "
     "cells array<struct<table_id:string,section:string,row:int,row_class:string,col:int,tag:string,"
     "text:string,href:string>>, "
     "events array<struct<pos:int,classes:string,clock:string,score:string,icon:string,"
@@ -173,6 +173,7 @@ def _lineups(root: Node) -> list[dict]:
                 "row": row_no,
                 "cells": [c.text().strip() for c in cells],
                 "link": a.text() if a is not None else None,
+                "href": a.attrs.get("href") if a is not None else None,
                 "text": tr.text().strip(),
             })
     return out

@@ -45,6 +45,7 @@ CASES = [
     ("plans.events", "match_event_table_job", "MATCH_EVENT_TABLE_SQL", None),
     ("plans.events", "match_player_directory_job", "MATCH_PLAYER_DIRECTORY_SQL", None),
     ("plans.events", "event_poll_changes_job", "EVENT_POLL_CHANGES_SQL", None),
+    ("plans.pressing", "event_pressing_stats_job", "EVENT_PRESSING_STATS_SQL", None),
     ("streaming.jobs", "live_event_feed", "LIVE_EVENT_FEED_SQL", None),
     ("streaming.jobs", "incremental_fixture_refresh", "INCREMENTAL_FIXTURE_REFRESH_SQL", None),
     ("plans.pages", "page_triage_job", "PAGE_TRIAGE_SQL", None),
