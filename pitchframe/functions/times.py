@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 ZONELESS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 ISO_MINUTES_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}Z$"
 ISO_SECONDS_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-EPOCH = r"^[0-9]{1,12}$"
+EPOCH = r"^[0-9]+$"
+# Timestamps end with the year 9999; later seconds are no instant.
+LAST_SECOND = 253_402_300_799
 
 
 def kickoff_utc(text: Column) -> Column:
@@ -25,7 +27,7 @@ def kickoff_utc(text: Column) -> Column:
         F.when(text.rlike(ZONELESS), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
         .when(text.rlike(ISO_MINUTES_Z), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm'Z'")))
         .when(text.rlike(ISO_SECONDS_Z), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
-        .when(text.rlike(EPOCH), F.timestamp_seconds(text.cast("bigint")))
+        .when(text.rlike(EPOCH) & (text.try_cast("decimal(38,0)") <= LAST_SECOND), F.timestamp_seconds(text.try_cast("bigint")))
     )
 
 

@@ -12,7 +12,7 @@ from pitchframe.functions import casts as C
 from pitchframe.functions import times as T
 from pitchframe.operators import dimensions as dims
 from pitchframe.operators.dedupe import latest_per_key
-from pitchframe.operators.intervals import as_of_last_bucketed, covering_intervals
+from pitchframe.operators.intervals import covering_intervals
 from pitchframe.sources.tables import Landing
 
 DEFAULT_AS_OF = dt.date(2020, 1, 15)
@@ -216,35 +216,21 @@ def top_teams_elo_job(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
 def elo_series_aligned(elo_intervals: DataFrame, teams: Sequence[str]) -> DataFrame:
     """Listed clubs' ratings on the union of their interval start dates, long form.
 
-    The grid is every start date for every listed club with history; each grid
-    point takes the latest interval starting on or before it, kept only if
-    that interval still covers the date.  The carry-forward runs per club and
-    year, then across years, so no club is compared with another club's
-    intervals and no window spans a club's whole history.
+    The grid is every start date for every listed club with history.  Each grid point
+    takes the club's rated interval that covers the date; of several, the one that began last.
     """
     hist = club_histories(elo_intervals.filter(F.col("club").isin(list(teams)))).select(
         "club", "from_date", "to_date", "elo"
     )
     dates = hist.select(F.col("from_date").alias("date")).distinct()
     rated = hist.select("club").distinct()
-    grid = (
-        dates.select("date", F.explode(F.array(*[F.lit(t) for t in teams])).alias("club"))
-        .join(rated, "club", "left_semi")
+    grid = dates.select("date", F.explode(F.array(*[F.lit(t) for t in dict.fromkeys(teams)])).alias("team")).join(
+        rated, F.col("team") == F.col("club"), "left_semi"
     )
-    rows = hist.select(
-        "club", F.col("from_date").alias("date"), "to_date", "elo", F.lit(False).alias("_probe")
-    ).unionByName(
-        grid.select(
-            "club", "date", F.lit(None).cast("date").alias("to_date"),
-            F.lit(None).cast("double").alias("elo"), F.lit(True).alias("_probe"),
-        )
-    )
-    carried = as_of_last_bucketed(rows, "club", "date", ["to_date", "elo"], F.col("_probe"), F.year("date"))
-    return carried.filter("_probe").select(
-        "date",
-        F.col("club").alias("team"),
-        F.when(F.col("date") <= F.col("to_date"), F.col("elo")).alias("elo"),
+    covering = covering_intervals(grid, hist.filter("elo is not null"), "team", "date", "club").groupBy("date", "team").agg(
+        F.max(F.struct("from_date", "elo"))["elo"].alias("elo")
     )
+    return grid.join(covering, ["date", "team"], "left")
 
 
 def top_clubs_for_alignment(spark: SparkSession, root: str, k: int = 3) -> list[str]:

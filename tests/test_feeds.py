@@ -68,6 +68,14 @@ def test_series_aligned_matches_brute_force(spark, intervals):
     assert got == want
 
 
+def test_series_aligned_returns_to_a_long_interval_after_a_short_one(spark):
+    rows = [("Reds", "AAA", 1, "1", elo_, a, b, "f", T) for elo_, a, b in (
+        (1500.0, D(2020, 1, 1), D(2020, 12, 31)), (1600.0, D(2020, 2, 1), D(2020, 2, 9)), (1700.0, D(2021, 3, 1), D(2021, 3, 2)),
+    )] + [("Blues", "AAA", 1, "2", 1400.0, D(2020, 5, 1), D(2020, 5, 2), "f", T)]
+    got = elo.elo_series_aligned(spark.createDataFrame(rows, ELO_SCHEMA), ["Reds", "Blues", "Reds"]).filter("team = 'Reds'").collect()
+    assert {r["date"]: r["elo"] for r in got} == {D(2020, 1, 1): 1500.0, D(2020, 2, 1): 1600.0, D(2020, 5, 1): 1500.0, D(2021, 3, 1): 1700.0}
+
+
 def test_alias_team_selection(spark):
     fixtures = spark.createDataFrame(
         [("xg", 1, "Reds FC", "Blues", "k1"), ("xg", 2, "Blues", "The Reds", "k2"), ("xg", 3, "Greens", "Blues", "k3"),
@@ -247,12 +255,6 @@ def test_series_aligned_across_years_and_gaps(spark):
     want = {}
     for club, iv in spans.items():
         for d in dates:
-            before = sorted(r for r in iv if r[0] <= d)
-            if not before:
-                want[(d, club)] = None
-                continue
-            # Each value is the last one present at or before the date, as in a forward fill.
-            to_date = before[-1][1]
-            rated = [r[2] for r in before if r[2] is not None]
-            want[(d, club)] = rated[-1] if rated and d <= to_date else None
+            covering = sorted(r for r in iv if r[0] <= d <= r[1] and r[2] is not None)
+            want[(d, club)] = covering[-1][2] if covering else None
     assert got == want
