@@ -35,12 +35,12 @@ from pyspark.sql import functions as F
 
 from pitchframe.llm.common import read_table, saved
 from pitchframe.llm.components import connected_components
-from pitchframe.llm.tokens import in_chunks
+from pitchframe.llm.tokens import in_chunks, map_texts
 
 WORDS = 5
 SIMILARITY = 0.8
 PLACES = 48
-#: Equal places that make two sets worth comparing; a pair at the limit has fewer once in 50,000 times.
+#: Equal places that make two sets worth comparing; a pair at the limit has fewer less than once in 50,000 times.
 LIKELY = 26
 DEPTH = 4
 #: Largest part whose signatures are compared at once, and largest side of a tile.
@@ -118,7 +118,7 @@ def describe(docs: DataFrame, with_hashes: bool) -> DataFrame:
                     "doc_id": b["doc_id"].iloc[cut].to_numpy(object), "set_id": pd.array(ids, "Int64"), "data": data
                 })
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, set_id long, data binary")
+    return map_texts(docs.select("doc_id", "text"), run, "doc_id long, set_id long, data binary")
 
 
 def runs_for(recall: float) -> int:

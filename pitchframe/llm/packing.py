@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.llm.common import read_table
-from pitchframe.llm.tokens import in_chunks, tokenizer_file, word_encoder
+from pitchframe.llm.tokens import in_chunks, map_texts, tokenizer_file, word_encoder
 
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -127,7 +127,7 @@ def pack_documents(
         if rows:
             yield table()
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECE)
+    return map_texts(docs.select("doc_id", "text"), run, PIECE)
 
 
 def packed_sequences_job(spark: SparkSession, root: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:

@@ -25,7 +25,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,14 +84,17 @@ def form_of(text: str | None) -> tuple[int, ...]:
     return (len(words), chars, symbols, dup_lines, repeated, *(int(min(x, 1.0) * 100) for x in shares))
 
 
-def _forms(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([form_of(t) for t in texts], columns=[*COUNTS, *MEASURES])
+def _forms(texts: pa.Array) -> pa.Array:
+    # One text at a time, so the batch stays in its compact form.
+    columns = zip(*(form_of(t.as_py()) for t in texts)) if len(texts) else [()] * (len(COUNTS) + len(MEASURES))
+    kinds = [pa.int64()] * len(COUNTS) + [pa.int32()] * len(MEASURES)
+    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[*COUNTS, *MEASURES])
 
 
 def form(text: str) -> Column:
     """``form_of`` a text column, as a struct."""
     fields = [f"{c} long" for c in COUNTS] + [f"{m} int" for m in MEASURES]
-    return F.pandas_udf(_forms, ", ".join(fields))(text)
+    return F.arrow_udf(_forms, ", ".join(fields))(text)
 
 
 def base_failed(counts: Column) -> Column:

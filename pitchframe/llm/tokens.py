@@ -9,12 +9,16 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 #: Letters that Unicode normalisation leaves alone, then ASCII punctuation.
@@ -34,7 +38,7 @@ class WordEncoder:
     ``most_words`` bounds the words kept; beyond it the memory starts anew.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 150_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.most_words = most_words
         if self._ids("a b") != self._ids("a") + self._ids("b"):
@@ -116,6 +120,31 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def map_texts(
+    docs: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, most_bytes: int = 1_000_000
+) -> DataFrame:
+    """``mapInPandas`` on frames of at most ``most_bytes`` of text, or a single longer text.
+
+    Spark hands over thousands of rows at once.  Here they stay in Arrow's compact form
+    until it is their turn, so a worker's memory doesn't depend on the length of texts.
+    """
+    target = to_arrow_schema(StructType.fromDDL(schema))
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            sizes = pc.fill_null(pc.binary_length(b.column("text")), 0).to_numpy(zero_copy_only=False)
+            part = (np.cumsum(sizes, dtype=np.int64) - 1) // most_bytes
+            cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(sizes)]
+            for start, end in zip(cuts, cuts[1:]):
+                yield b.slice(start, end - start).to_pandas(integer_object_nulls=True)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for out in run(frames(batches)):
+            yield pa.RecordBatch.from_pandas(out, schema=target, preserve_index=False)
+
+    return docs.mapInArrow(work, schema)
+
+
 def in_chunks(texts: list[str | None], characters: int = 1_000_000) -> Iterator[slice]:
     """Cut a batch where its texts reach so many characters."""
     start, seen = 0, 0
