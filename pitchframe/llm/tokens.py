@@ -38,7 +38,7 @@ class WordEncoder:
     ``most_words`` bounds the words kept; beyond it the memory starts anew.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 150_000):
+    def __init__(self, tokenizer_json: str, most_words: int):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.most_words = most_words
         if self._ids("a b") != self._ids("a") + self._ids("b"):
@@ -115,9 +115,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str, most_words: int = 150_000) -> WordEncoder:
     """One encoder for each Python worker, kept from task to task."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, most_words)
 
 
 def map_texts(

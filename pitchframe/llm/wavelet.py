@@ -117,7 +117,7 @@ def write_token_shards(
     """Encode all texts, append ``end_id`` to each, and write the ids to ``path`` in ``doc_id`` order."""
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, keys, ids, lengths, have, made = word_encoder(tokenizer_json), [], [], [], 0, 0
+        encoder, keys, ids, lengths, have, made = word_encoder(tokenizer_json, most_words=1_200_000), [], [], [], 0, 0
         part = None
 
         def close() -> pd.DataFrame:
@@ -130,7 +130,7 @@ def write_token_shards(
         for b in batches:
             part = int(b["part"].iloc[0]) if len(b) else part
             texts = b["text"].tolist()
-            for cut in in_chunks(texts):
+            for cut in in_chunks(texts, 4_000_000):
                 plain, sizes = encoder.encode(texts[cut])
                 keys.append(b["doc_id"].iloc[cut].to_numpy(object))
                 ids.append(np.insert(plain, np.cumsum(sizes), end_id))
