@@ -79,16 +79,17 @@ class SumOfSquares:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_json: str, end_id: int, window: int = 4096, most_open: int = 4096
+    docs: DataFrame, tokenizer_json: str, end_id: int, window: int = 4096, most_open: int = 4096, most_words: int = 150_000,
 ) -> DataFrame:
     """Pieces of all documents with their sequence and offset in it.
 
     ``ids`` holds little-endian unsigned 32-bit integers.  ``most_open`` bounds the
-    windows a task holds; beyond it they are joined and closed.
+    windows a task holds; beyond it they are joined and closed.  ``most_words`` bounds
+    the words whose ids a worker keeps, at some 200 bytes each; more are faster.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, packer = word_encoder(tokenizer_json), SumOfSquares(window)
+        encoder, packer = word_encoder(tokenizer_json, most_words), SumOfSquares(window)
         number = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 
@@ -132,7 +133,7 @@ def pack_documents(
 
 def packed_sequences_job(spark: SparkSession, root: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
     """Where each piece of every document lies in sequences of 4096 tokens, with a checksum of its ids."""
-    packed = pack_documents(read_table(spark, root, "documents"), tokenizer_file(tokenizer), end_id=2)
+    packed = pack_documents(read_table(spark, root, "documents"), tokenizer_file(tokenizer), end_id=2, most_words=1_200_000)
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
