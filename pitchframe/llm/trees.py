@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_trees(rows: DataFrame, trees: int = 12, depth: int = 3, seed: int = 7) -> GBTClassificationModel:
+def fit_trees(rows: DataFrame, trees: int = 12, depth: int = 3, step: float = 0.1, seed: int = 7) -> GBTClassificationModel:
     """Fit on ``features`` (array of doubles) and ``label`` (0.0 or 1.0)."""
-    return GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, maxBins=32).fit(
+    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step, seed=seed, maxBins=32).fit(
         rows.select(array_to_vector("features").alias("features"), "label")
     )
 
