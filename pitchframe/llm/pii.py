@@ -44,9 +44,11 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-#: What may be personal data, by what it looks like at a glance.
+#: What may be personal data, by what it looks like at a glance.  A plain "at" with a full stop after the
+#: next word is prose.
 GENERATORS = {
-    "at": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++\x20?[\[(]?(?:@|at(?![a-z]))[\])]?\x20?[A-Za-z0-9-]++"
+    "at": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++(?!\x20at\x20[A-Za-z0-9-]++\.)"
+    r"\x20?[\[(]?(?:@|at(?![a-z]))[\])]?\x20?[A-Za-z0-9-]++"
     r"(?:\x20?[\[(]?(?:\.|dot(?![a-z]))[\])]?\x20?[A-Za-z0-9-]++)++",
     "numbers": r"[+(]?[0-9](?:[\x20()\[\]./_-]{0,3}[0-9]){3,}+",
     "groups": r"(?<![0-9])[0-9]{1,4}(?:[\x20()\[\]./_-]{1,3}[0-9]{1,4}){3}(?![0-9])",
