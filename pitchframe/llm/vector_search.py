@@ -7,8 +7,9 @@ the deviations at most their product.  A candidate whose bound is below the scor
 already reached by enough others is dropped; only the rest are compared in full.
 
 Queries and candidates are dealt into blocks, and every pair of blocks is one
-piece of work, so memory does not depend on the number of vectors.  A block pair
-returns its best candidates for each query, and these are merged.
+piece of work, so memory does not depend on the number of vectors.  Each block goes to
+the tasks that need it, never through the driver.  A block pair returns its best
+candidates for each query, and these are merged.
 
 Vectors that are null, or hold null or non-finite components, take no part, nor
 do rows without an id.  Rows that repeat an id count once.  Only vectors of equal
@@ -72,18 +73,20 @@ def _blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("id")
         data = np.stack(rows["vector"].to_numpy())
+        short = np.iinfo(np.int16)
+        kind = "int16" if short.min <= data.min() and data.max() <= short.max else "int64"
         return pd.DataFrame([{
             name: rows[name].iloc[0], "width": data.shape[1], f"{name}_ids": rows["id"].to_numpy().tobytes(),
-            f"{name}_data": data.astype(np.int64).tobytes(),
+            f"{name}_kind": kind, f"{name}_data": data.astype(kind).tobytes(),
         }])
 
     dealt = vectors.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
-    schema = f"{name} int, width int, {name}_ids binary, {name}_data binary"
+    schema = f"{name} int, width int, {name}_ids binary, {name}_kind string, {name}_data binary"
     return dealt.groupBy(name, F.size("vector")).applyInPandas(pack, schema), n
 
 
 def top_vectors(
-    vectors: DataFrame, is_query: Column, k: int = 5, block: int = 8192, query_block: int = 1024
+    vectors: DataFrame, is_query: Column, k: int = 5, block: int = 8192, query_block: int = 4096
 ) -> DataFrame:
     """The ``k`` best matches of each query among all other rows.
 
@@ -91,16 +94,24 @@ def top_vectors(
     """
     candidates, n = _blocks(vectors, block, "c")
     queries, m = _blocks(vectors.where(is_query), query_block, "q")
-    pairs = candidates.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(m - 1)))).join(
-        queries.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))), ["q", "c", "width"]
-    )
+    key = ["q", "c", "width"]
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(blocks: DataFrame, other: str, count: int) -> DataFrame:
+        return blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).repartition(tasks, *key)
+
+    # Spark takes the repeated blocks for small and would send them all through the driver; a merge join doesn't.
+    pairs = dealt(candidates, "q", m).join(dealt(queries, "c", n).hint("merge"), key)
+
+    def read(data: bytes, kind: str, width: int) -> np.ndarray:
+        return np.frombuffer(data, kind).reshape(-1, width).astype(np.int64)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for p in b.itertuples(index=False):
                 found = best_in_block(
-                    np.frombuffer(p.q_data, np.int64).reshape(-1, p.width), np.frombuffer(p.q_ids, np.int64),
-                    np.frombuffer(p.c_data, np.int64).reshape(-1, p.width), np.frombuffer(p.c_ids, np.int64), k,
+                    read(p.q_data, p.q_kind, p.width), np.frombuffer(p.q_ids, np.int64),
+                    read(p.c_data, p.c_kind, p.width), np.frombuffer(p.c_ids, np.int64), k,
                 )
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 

@@ -83,6 +83,16 @@ def test_vector_search_matches_all_inner_products(spark):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_vector_blocks_never_pass_through_the_driver(spark):
+    vectors = np.random.default_rng(3).integers(-90, 90, (120, 8))
+    vectors[7] *= 10**6
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<long>")
+    found = vector_search.top_vectors(frame, F.col("id") % 50 == 0, k=1, block=16, query_block=2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    want = {q: max(int(vectors[i] @ vectors[q]) for i in range(120) if i != q) for q in (0, 50, 100)}
+    assert {r["query_id"]: r["score"] for r in found.collect()} == want
+
+
 def test_odd_vectors_take_no_part(spark, scratch_dir):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [0.5, 0.25]), (1, [1.0, 0.0]), (2, [nan, 1.0]), (3, [inf, 1.0]), (4, None), (5, [None, 1.0]), (6, []), (None, [1.0, 1.0])]
