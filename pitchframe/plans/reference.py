@@ -96,28 +96,38 @@ def table_cells(html_pages: DataFrame) -> DataFrame:
     return parts.select("page_id", "game_id", F.explode("cells").alias("c")).select("page_id", "game_id", "c.*")
 
 
-def table_headers(cells: DataFrame) -> DataFrame:
-    """Two-level header per (page, table, column): group and stat, blanks as null.
+def with_headers(cells: DataFrame) -> DataFrame:
+    """``cells`` with the two-level header of their column: ``grp`` and ``stat``, blanks as null.
 
     ``Unnamed`` labels and empty text count as blank; a table with a single
-    header row has no group.
+    header row has no group.  Cells of columns without a header are left out.
+    Headers are found among the cells of their own table, so cells move once
+    and no table of headers is sent to every task.
     """
-    head = cells.filter(F.col("section") == "thead")
-    depth = head.groupBy("page_id", "table_id").agg(F.max("row").alias("_last"))
+    table, column = Window.partitionBy("page_id", "table_id"), Window.partitionBy("page_id", "table_id", "col")
+    head = F.col("section") == "thead"
 
-    def blank(c: Column) -> Column:
-        return F.when(~(F.trim(c) == "") & ~c.startswith("Unnamed"), c)
+    def label(row: Column) -> Column:
+        text = F.col("text")
+        return F.max(F.when(head & row & ~(F.trim(text) == "") & ~text.startswith("Unnamed"), text)).over(column)
 
     return (
-        head.join(depth, ["page_id", "table_id"])
-        .groupBy("page_id", "game_id", "table_id", "col")
-        .agg(
-            F.max(F.when((F.col("row") == 0) & (F.col("_last") > 0), blank(F.col("text")))).alias("grp"),
-            F.max(F.when(F.col("row") == F.col("_last"), blank(F.col("text")))).alias("stat"),
-        )
+        cells.withColumn("_last", F.max(F.when(head, F.col("row"))).over(table))
+        .withColumns({
+            "grp": label((F.col("row") == 0) & (F.col("_last") > 0)), "stat": label(F.col("row") == F.col("_last")),
+            "_headed": F.max(head).over(column),
+        })
+        .filter("_headed").drop("_last", "_headed")
     )
 
 
+def table_headers(cells: DataFrame) -> DataFrame:
+    """Two-level header per (page, table, column), as in :func:`with_headers`."""
+    return with_headers(cells.filter(F.col("section") == "thead")).select(
+        "page_id", "game_id", "table_id", "col", "grp", "stat"
+    ).distinct()
+
+
 def table_kind(table_id: Column) -> Column:
     """Table id without the team id: ``stats_00348843_summary`` gives ``stats_summary``."""
     return F.regexp_replace(table_id, r"_[0-9a-f]{8}_", "_")
@@ -132,9 +142,9 @@ def header_reconcile_report(html_pages: DataFrame) -> DataFrame:
     true where the page's own group is not the merged one.
     """
     headers = table_headers(table_cells(html_pages)).withColumn("kind", table_kind(F.col("table_id")))
-    width = headers.groupBy("page_id", "table_id").agg(F.count(F.lit(1)).alias("width"))
+    table = Window.partitionBy("page_id", "table_id")
     occ = Window.partitionBy("page_id", "table_id", "stat").orderBy("col")
-    h = headers.join(width, ["page_id", "table_id"]).withColumn("occurrence", F.row_number().over(occ))
+    h = headers.withColumn("width", F.count(F.lit(1)).over(table)).withColumn("occurrence", F.row_number().over(occ))
     merged = h.filter(F.col("grp").isNotNull()).groupBy("kind", "stat", "occurrence").agg(
         F.max_by("grp", F.struct("width", "grp")).alias("merged_group")
     )
@@ -198,17 +208,11 @@ def typed_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def column_type_inference(html_pages: DataFrame) -> DataFrame:
     """Inferred type of every column of the pages' id'd tables, per table kind and column name."""
-    all_cells = table_cells(html_pages)
-    cells = all_cells.filter(
+    cells = with_headers(table_cells(html_pages)).filter(
         (F.col("section") == "tbody") & ~F.coalesce(F.col("row_class").contains("thead"), F.lit(False))
     )
-    headers = table_headers(all_cells).select(
-        "page_id", "table_id", "col",
-        F.lower(F.when(F.col("grp").isNull(), F.col("stat")).otherwise(F.concat_ws("_", "grp", "stat"))).alias("column"),
-    )
-    long = cells.join(headers, ["page_id", "table_id", "col"]).select(
-        F.concat_ws(".", table_kind(F.col("table_id")), F.col("column")).alias("column"), "text"
-    )
+    column = F.lower(F.when(F.col("grp").isNull(), F.col("stat")).otherwise(F.concat_ws("_", "grp", "stat")))
+    long = cells.select(F.concat_ws(".", table_kind(F.col("table_id")), column).alias("column"), "text")
     return inferred_types(long, "column", "text")
 
 

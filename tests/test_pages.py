@@ -153,6 +153,12 @@ def test_header_reconcile_and_types(spark, landed):
     assert types["stats_summary.performance_gls"] == "int"
 
 
+def test_headers_are_not_sent_to_every_task(spark, landed):
+    pages_df, aliases = landed
+    for found in (ref.column_type_inference(pages_df), ref.with_headers(ref.table_cells(pages_df))):
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_script_json_extract(spark):
     # Made-up script text for the test.
     html = "<script>var a = JSON.parse('{\\x22k\\x22: \\x22\\u00e9\\x22}'); var b = [1, 2];</script>"
