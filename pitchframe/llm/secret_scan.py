@@ -10,7 +10,8 @@ upper case and digits, alphanumeric, or base-64), and three tests measure how
 far it is from uniform random symbols of that encoding: chi-squared over the
 alphabet, the number of runs above and below the middle, and the correlation of
 neighbours.  Short and long candidates are judged apart, because a short string
-proves less.  In each length band, ordinary words of the corpus joined to that length
+proves less.  All ordinary words of the corpus are joined and dealt out to the length
+bands.  In each band, these strings
 say how often text looks this random by chance, and a candidate is reported (kind
 ``random``) only where the expected share of false finds stays below ``false_share``.
 
@@ -45,8 +46,8 @@ CODE_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 BANDS = (16, 20, 24, 32, 48, 80)
 #: Scores are counted in steps of this size, up to ``TOP_STEP`` steps.
 STEP, TOP_STEP = 0.25, 400
-#: Characters of a text from which its ordinary words are taken.
-PIECE = 240
+#: Letters that give one string of ordinary words for each band.
+ROUND = sum(BANDS)
 TOKEN = "struct<start:int,end:int,band:int,step:int,ordinary:boolean>"
 
 
@@ -75,18 +76,19 @@ def departure(token: Column) -> Column:
     symbols = F.when(is_hex, F.lit(HEX_SYMBOLS)).when(is_code, F.lit(CODE_SYMBOLS)).otherwise(F.lit(SYMBOLS))
     k = F.when(is_hex, 16.0).when(is_code, 36.0).when(token.rlike("[+/_=-]"), 64.0).otherwise(62.0)
     plain = F.translate(F.rtrim(F.translate(token, "=", " ")), "-_ ", "+//")
-    values = F.transform(
-        F.filter(F.split(plain, ""), lambda c: c != ""), lambda c: F.position(c, symbols).cast("double") - 1
-    )
-    both = F.array(F.struct(values.alias("v"), k.alias("k")))
-    return F.transform(both, lambda t: F.when(F.size(t["v"]) > 1, _score(t["v"], t["k"])).otherwise(TOP_STEP))[0]
+    # The encoding is found once for the string, not again for each character.
+    values = bound(F.struct(F.split(plain, "").alias("c"), symbols.alias("s")), lambda t: F.transform(
+        F.array_remove(t["c"], ""), lambda c: F.position(c, t["s"]).cast("double") - 1
+    ))
+    both = F.struct(values.alias("v"), k.alias("k"))
+    return bound(both, lambda t: F.when(F.size(t["v"]) > 1, _score(t["v"], t["k"])).otherwise(TOP_STEP))
 
 
 def _score(values: Column, k: Column) -> Column:
     n = F.size(values).cast("double")
     squares = F.aggregate(
         F.array_distinct(values), F.lit(0.0),
-        lambda total, v: total + F.pow(F.size(F.filter(values, lambda x: x == v)).cast("double"), F.lit(2.0)),
+        lambda total, v: total + F.pow((F.size(values) - F.size(F.array_remove(values, v))).cast("double"), F.lit(2.0)),
     )
     chi = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1))
     middle = (k - 1) / 2
@@ -112,20 +114,27 @@ def _step(token: Column) -> Column:
 
 
 def joined_words(text: Column) -> Column:
-    """Ordinary words of a text joined to the length of each band, repeated where they are too few.
+    """All ordinary words of a text, joined and cut into strings of the bands' lengths in turn.
 
-    The words come from a place in the text that its hash chooses; words with
-    anything but letters and closing marks are left out.
+    So every word counts, once.  The text's first words fill up the last strings.
+    Words with anything but letters and closing marks are left out.
     """
-    last = F.greatest(F.length(text) - PIECE, F.lit(0)) + 1
-    piece = F.substring(text, F.pmod(F.xxhash64(text), last).cast("int") + 1, F.lit(PIECE))
-    words = F.regexp_replace(F.regexp_replace(piece, r"(?<!\S)[A-Za-z]*+[^A-Za-z\s.,;:!?]\S*+", ""), "[^A-Za-z]+", "")
-    return bound(words, lambda w: F.when(F.length(w) >= 8, F.transform(
-        F.array(*map(F.lit, BANDS)), lambda band: F.struct(
-            band.alias("band"), _step(F.substring(F.repeat(w, BANDS[-1] // 8), F.lit(1), band)).alias("step"),
+    words = F.regexp_replace(F.regexp_replace(text, r"(?<!\S)[A-Za-z]*+[^A-Za-z\s.,;:!?]\S*+", ""), "[^A-Za-z]+", "")
+    bands = F.array(*[F.struct(F.lit(b).alias("band"), F.lit(sum(BANDS[:i]) + 1).alias("at")) for i, b in enumerate(BANDS)])
+
+    def scored(letters: Column) -> Column:
+        return F.transform(bands, lambda b: F.struct(
+            b["band"].alias("band"), _step(F.substring(letters, b["at"], b["band"])).alias("step"),
             F.lit(True).alias("ordinary"),
-        )
-    )).otherwise(F.array().cast("array<struct<band:int,step:int,ordinary:boolean>>")))
+        ))
+
+    def rounds(w: Column) -> Column:
+        more = F.substring(F.repeat(F.substring(w, 1, ROUND), ROUND // 8 + 1), 1, ROUND - 1)
+        return F.regexp_extract_all(F.concat(w, more), F.lit(f".{{{ROUND}}}"), F.lit(0))
+
+    return bound(words, lambda w: F.when(F.length(w) >= 8, F.flatten(F.transform(rounds(w), scored))).otherwise(
+        F.array().cast("array<struct<band:int,step:int,ordinary:boolean>>")
+    ))
 
 
 def _has_run(text: Column) -> Column:
@@ -151,7 +160,7 @@ def score_cutoffs(docs: DataFrame, text: str = "text", false_share: float = 0.05
     """For each length band, the highest score step at which a candidate counts as random.
 
     A Benjamini-Hochberg rule over all candidates of the band.  Their p-values come
-    from the words of every document, joined to the band's length.  Bands where
+    from all ordinary words of every document, joined and dealt out to the bands.  Bands where
     nothing passes are left out.
     """
     body = text_or_empty(text)
