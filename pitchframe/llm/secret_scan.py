@@ -41,6 +41,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 HEX_SYMBOLS = "0123456789abcdef"
 CODE_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+#: One character for each value, in the order of their codes.
+VALUES = "".join(chr(ord("0") + value) for value in range(64))
 
 #: Lower ends of the length bands.
 BANDS = (16, 20, 24, 32, 48, 80)
@@ -76,30 +78,31 @@ def departure(token: Column) -> Column:
     symbols = F.when(is_hex, F.lit(HEX_SYMBOLS)).when(is_code, F.lit(CODE_SYMBOLS)).otherwise(F.lit(SYMBOLS))
     k = F.when(is_hex, 16.0).when(is_code, 36.0).when(token.rlike("[+/_=-]"), 64.0).otherwise(62.0)
     plain = F.translate(F.rtrim(F.translate(token, "=", " ")), "-_ ", "+//")
-    # The encoding is found once for the string, not again for each character.
-    values = bound(F.struct(F.split(plain, "").alias("c"), symbols.alias("s")), lambda t: F.transform(
-        F.array_remove(t["c"], ""), lambda c: F.position(c, t["s"]).cast("double") - 1
-    ))
-    both = F.struct(values.alias("v"), k.alias("k"))
-    return bound(both, lambda t: F.when(F.size(t["v"]) > 1, _score(t["v"], t["k"])).otherwise(TOP_STEP))
+    # One character stands for each value, so that a character's code gives the value.
+    string = F.struct(F.call_function("translate", plain, symbols, F.lit(VALUES)).alias("s"), k.alias("k"))
+    return bound(string, lambda t: F.when(F.length(t["s"]) > 1, _score(t["s"], t["k"])).otherwise(TOP_STEP))
 
 
-def _score(values: Column, k: Column) -> Column:
-    n = F.size(values).cast("double")
+def _score(string: Column, k: Column) -> Column:
+    """The score of a string of ``VALUES`` out of ``k`` symbols."""
+    n = F.length(string).cast("double")
     squares = F.aggregate(
-        F.array_distinct(values), F.lit(0.0),
-        lambda total, v: total + F.pow((F.size(values) - F.size(F.array_remove(values, v))).cast("double"), F.lit(2.0)),
+        F.array_distinct(F.split(string, "")), F.lit(0),
+        lambda total, c: total + bound(F.length(string) - F.length(F.replace(string, c, F.lit(""))), lambda m: m * m),
     )
     chi = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1))
-    middle = (k - 1) / 2
-    pairs = F.arrays_zip(
-        F.slice(values, F.lit(1), F.size(values) - 1).alias("a"), F.slice(values, 2, F.size(values)).alias("b")
-    )
-    changes = F.size(F.filter(pairs, lambda p: (p["a"] > middle) != (p["b"] > middle))).cast("double")
-    runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
-    products = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - middle) * (p["b"] - middle))
-    serial = products / ((k * k - 1) / 12) / F.sqrt(n - 1)
-    return (F.abs(chi) + F.abs(runs) + F.abs(serial)) / 3
+    # Twice the distance from the middle is a whole number and never 0, so neighbours on
+    # different sides have a negative product.  The last character has no next one.
+    top = (k - 1).cast("int") + 2 * ord(VALUES[0])
+    doubled = bound(top, lambda top: F.transform(F.split(string, ""), lambda c: F.ascii(c) * 2 - top))
+    products = bound(doubled, lambda v: F.transform(v, lambda x, i: F.coalesce(x * F.get(v, i + 1), F.lit(0))))
+
+    def of_neighbours(p: Column) -> Column:
+        runs = (F.size(F.filter(p, lambda x: x < 0)) - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+        serial = F.aggregate(p, F.lit(0), lambda total, x: total + x) / 4 / ((k * k - 1) / 12) / F.sqrt(n - 1)
+        return F.abs(runs) + F.abs(serial)
+
+    return (F.abs(chi) + bound(products, of_neighbours)) / 3
 
 
 def _band(length: Column) -> Column:
