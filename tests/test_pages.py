@@ -195,3 +195,12 @@ def test_script_values_may_hold_semicolons_tags_and_wide_characters(spark):
     pages = spark.createDataFrame([(1, "p", html.replace("\\\\", "\\"))], "page_id long, path string, html string")
     got = {r["name"]: r["value"] for r in script_json_extract(pages).collect()}
     assert got == {"a": '{"k": "x;y", "t": "<b>"}', "b": '{"e": "\U0001f600"}'}
+
+
+def test_number_of_parse_tasks_follows_the_text(spark, monkeypatch):
+    monkeypatch.setattr(pages, "TASK_TEXT", 1_000)
+    at = dt.datetime(2021, 1, 1, tzinfo=UTC)
+    rows = [(i, f"site/page_{i}.html", at, "<p>" + "x" * 500) for i in range(100)]
+    found = pages.newest_usable_pages(spark.createDataFrame(rows, PAGE_SCHEMA).coalesce(1))
+    assert found.count() == 100
+    assert found.rdd.getNumPartitions() == 51
