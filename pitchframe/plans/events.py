@@ -220,38 +220,43 @@ def match_player_directory_job(spark: SparkSession, root: str) -> DataFrame:
 def event_poll_changes(match_events: DataFrame) -> DataFrame:
     """Events each poll added, changed or deleted relative to the game's previous poll.
 
-    Polls are numbered with a window over the small table of distinct
-    (game_id, fetched_at) pairs.  Each event of poll i-1 is re-keyed to poll
-    i, and one full outer join on (game_id, fetched_at, id) compares the two
-    sets: the join key includes the poll, so a hot game's work is spread over
-    all of its polls.
+    Polls are linked to their neighbours with a window over the small table of distinct
+    (game_id, fetched_at) pairs.  The other fields of an event are only compared, so two
+    64-bit hashes of their JSON text stand for them and whole events never move.  One
+    window over an event's appearances then finds every change; it holds at most one short
+    row for each poll of the game.
     """
-    polls = match_events.select("game_id", "fetched_at").distinct()
-    nxt = polls.withColumn(
-        "next_at", F.lead("fetched_at").over(Window.partitionBy("game_id").orderBy("fetched_at"))
-    )
-    value_cols = [c for c in match_events.columns if c not in ("game_id", "fetched_at", "id")]
-    cur = match_events.select(
-        "game_id", "fetched_at", "id", F.struct(*value_cols).alias("cur_v")
-    ).dropDuplicates(["game_id", "fetched_at", "id"])
-    prev = (
-        match_events.join(nxt.filter(F.col("next_at").isNotNull()), ["game_id", "fetched_at"])
-        .select(
-            "game_id", F.col("next_at").alias("fetched_at"), "id", F.struct(*value_cols).alias("prev_v")
-        )
-        .dropDuplicates(["game_id", "fetched_at", "id"])
+    in_order = Window.partitionBy("game_id").orderBy("fetched_at")
+    polls = match_events.select("game_id", "fetched_at").distinct().withColumns({
+        "poll_before": F.lag("fetched_at").over(in_order), "poll_after": F.lead("fetched_at").over(in_order),
+    })
+    keys = ("game_id", "fetched_at", "id")
+    # Adding zero makes -0.0 and 0.0 the same text.
+    values = [
+        (F.col(c) + F.lit(0).cast(t)).alias(c) if t in ("double", "float") else F.col(c)
+        for c, t in match_events.dtypes if c not in keys
+    ]
+    text = F.to_json(F.struct(*values), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    seen = (
+        match_events.select(*keys, text.alias("text"))
+        .select(*keys, F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
+        .join(polls, ["game_id", "fetched_at"])
+        .repartition("game_id", "id")
+        .groupBy(*keys, "poll_before", "poll_after").agg(F.max("h1").alias("h1"), F.max("h2").alias("h2"))
     )
-    later = nxt.filter(F.col("next_at").isNotNull()).select(
-        "game_id", F.col("next_at").alias("fetched_at")
+    event = Window.partitionBy("game_id", "id").orderBy("fetched_at")
+    there_before = F.lag("fetched_at").over(event).eqNullSafe(F.col("poll_before"))
+    there_after = F.lead("fetched_at").over(event).eqNullSafe(F.col("poll_after"))
+    same = (F.lag("h1").over(event) == F.col("h1")) & (F.lag("h2").over(event) == F.col("h2"))
+    now = F.when(F.col("poll_before").isNull(), None).when(~there_before, "added").when(~same, "changed")
+    gone = F.when(F.col("poll_after").isNotNull() & ~there_after, "deleted")
+    changes = F.array(
+        F.struct(F.col("fetched_at"), now.alias("change")), F.struct(F.col("poll_after").alias("fetched_at"), gone.alias("change"))
     )
-    cur_later = cur.join(later, ["game_id", "fetched_at"], "left_semi")
-    both = cur_later.join(prev, ["game_id", "fetched_at", "id"], "full_outer")
-    change = (
-        F.when(F.col("prev_v").isNull(), "added")
-        .when(F.col("cur_v").isNull(), "deleted")
-        .when(~F.col("cur_v").eqNullSafe(F.col("prev_v")), "changed")
+    return (
+        seen.select("game_id", "id", changes.alias("c")).select("game_id", "id", F.explode("c").alias("c"))
+        .select("game_id", "c.fetched_at", "id", "c.change").filter("change is not null")
     )
-    return both.select("game_id", "fetched_at", "id", change.alias("change")).filter(F.col("change").isNotNull())
 
 
 def event_poll_changes_job(spark: SparkSession, root: str) -> DataFrame:

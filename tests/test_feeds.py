@@ -258,3 +258,32 @@ def test_series_aligned_across_years_and_gaps(spark):
             covering = sorted(r for r in iv if r[0] <= d <= r[1] and r[2] is not None)
             want[(d, club)] = covering[-1][2] if covering else None
     assert got == want
+
+
+def test_poll_changes_compare_all_fields_and_move_none_of_them(spark):
+    def at(minute):
+        return T + dt.timedelta(minutes=minute)
+
+    tag = [("Zone", None)]
+    rows = [
+        (1, at(0), 1, 5, None, 0.0, tag), (1, at(0), 2, 7, None, 1.0, tag), (1, at(0), 3, 8, None, 1.0, tag),
+        # The value of one field moves to the next; another event is gone for one poll.
+        (1, at(1), 1, None, 5, 0.0, tag), (1, at(1), 3, 8, None, 1.0, tag), (1, at(1), 3, 8, None, 1.0, tag),
+        (1, at(2), 1, None, 5, -0.0, tag), (1, at(2), 2, 7, None, 1.0, tag), (1, at(2), 3, 8, None, 1.0, [(None, "Zone")]),
+        (2, at(0), 1, 5, None, 0.0, tag),
+    ]
+    schema = (
+        "game_id long, fetched_at timestamp, id long, player_id long, related_player_id long, x double, "
+        "qualifiers array<struct<type:string,value:string>>"
+    )
+    changes = events.event_poll_changes(spark.createDataFrame(rows, schema))
+    want = {(1, 1, 1, "changed"), (1, 1, 2, "deleted"), (1, 2, 2, "added"), (1, 2, 3, "changed")}
+    got = [(r["game_id"], r["fetched_at"].minute, r["id"], r["change"]) for r in changes.collect()]
+    assert len(got) == 4 and set(got) == want
+    nodes, joined = [changes._jdf.queryExecution().optimizedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Join":
+            joined += [node.output().apply(i).dataType().typeName() for i in range(node.output().size())]
+    assert joined and not {"struct", "array"} & set(joined)
