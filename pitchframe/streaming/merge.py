@@ -21,8 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchframe.operators.dimensions import bounded_broadcast
 from pitchframe.session import checkpoint_dir
 
+#: Replaced units of a batch, each a key and a version, that are sent to every task.
+MAX_UNITS = 500_000
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -76,18 +80,35 @@ def upsert_newest_versions(
     ).checkpoint()
     if advanced.isEmpty():
         return
+    # The units are few beside their rows; sent to every task, they let only the newest rows move.
+    chosen = bounded_broadcast(advanced, MAX_UNITS)
     # A version can arrive in several batches, so its stored rows count along with the new ones.
-    fresh = batch.unionByName(stored).withColumn("_v", vkey).join(advanced, [*unit_keys, "_v"], "left_semi").drop("_v")
-    fresh = fresh.groupBy(*row_keys).agg(
+    newest_rows = batch.unionByName(stored).withColumn("_v", vkey).join(chosen, [*unit_keys, "_v"], "left_semi").drop("_v")
+    # Rows are dealt out first: the greatest one is found by sorting, which would otherwise be done before and after.
+    fresh = newest_rows.repartition(*row_keys).groupBy(*row_keys).agg(
         F.max(F.struct(*[F.col(c) for c in columns if c not in row_keys])).alias("_r")
     ).select(*row_keys, "_r.*").select(*columns)
 
+    def write(rows: DataFrame) -> None:
+        (
+            rows.hint("rebalance", *partition_cols)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_cols)
+            .parquet(table_path)
+        )
+
+    if not path_exists(spark, table_path):
+        # Nothing is read back or emptied, so the rows need no copy of their own.
+        write(fresh)
+        return
+
     def same_partition(a: DataFrame, b: DataFrame) -> list[Column]:
         return [a[c].eqNullSafe(b[c]) for c in partition_cols]
 
     # A unit can move to another partition; the one it leaves is rebuilt too.
     left = stored.join(advanced.select(*unit_keys), list(unit_keys), "left_semi")
-    touched = fresh.select(*partition_cols).union(left.select(*partition_cols)).distinct().checkpoint()
+    touched = newest_rows.select(*partition_cols).union(left.select(*partition_cols)).distinct().checkpoint()
     keep = stored.join(touched, same_partition(stored, touched), "left_semi").join(
         advanced.select(*unit_keys), list(unit_keys), "left_anti"
     )
@@ -96,14 +117,7 @@ def upsert_newest_versions(
     emptied = touched.join(merged, same_partition(touched, merged), "left_anti").select(
         *[F.col(f.name) if f.name in partition_cols else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
     )
-    (
-        merged.unionByName(emptied)
-        .hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(table_path)
-    )
+    write(merged.unionByName(emptied))
 
 
 def run_available_now(

@@ -163,3 +163,21 @@ def test_a_table_stored_as_one_file_lands_like_a_folder(spark, scratch_dir):
         jobs.update_live_events(spark, landing, f"{scratch_dir}/table{i}", f"{scratch_dir}/stream{i}", schema)
         stored = jobs.read_live_events(spark, f"{scratch_dir}/table{i}", schema).collect()
         assert {(r["game_id"], r["id"], r["x"]) for r in stored} == {(1, 1, 10.0), (1, 2, 20.0)}
+
+
+def test_first_landing_is_written_without_a_copy(spark, tmp_path, monkeypatch):
+    frame, copied = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def counted(self, *args, **kwargs):
+        copied.append(set(self.columns))
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    folder, table = str(tmp_path / "landed"), str(tmp_path / "table")
+    os.makedirs(folder)
+    land(folder, "a", 1, 5, [(1, 10.0), (2, 20.0)])
+    schema = StructType.fromDDL(EVENT_DDL)
+    jobs.update_live_events(spark, folder, table, str(tmp_path / "stream"), schema)
+    assert {(r["id"], r["x"]) for r in jobs.read_live_events(spark, table, schema).collect()} == {(1, 10.0), (2, 20.0)}
+    assert copied == [{"game_id", "_v"}]
