@@ -87,8 +87,8 @@ def _score(string: Column, k: Column) -> Column:
     """The score of a string of ``VALUES`` out of ``k`` symbols."""
     n = F.length(string).cast("double")
     squares = F.aggregate(
-        F.array_distinct(F.split(string, "")), F.lit(0),
-        lambda total, c: total + bound(F.length(string) - F.length(F.replace(string, c, F.lit(""))), lambda m: m * m),
+        F.array_distinct(F.split(string, "")), F.lit(0.0),
+        lambda total, c: total + bound(n - F.length(F.replace(string, c, F.lit(""))), lambda m: m * m),
     )
     chi = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1))
     # Twice the distance from the middle is a whole number and never 0, so neighbours on
@@ -99,7 +99,7 @@ def _score(string: Column, k: Column) -> Column:
 
     def of_neighbours(p: Column) -> Column:
         runs = (F.size(F.filter(p, lambda x: x < 0)) - (n - 1) / 2) / F.sqrt((n - 1) / 4)
-        serial = F.aggregate(p, F.lit(0), lambda total, x: total + x) / 4 / ((k * k - 1) / 12) / F.sqrt(n - 1)
+        serial = F.aggregate(p, F.lit(0.0), lambda total, x: total + x) / 4 / ((k * k - 1) / 12) / F.sqrt(n - 1)
         return F.abs(runs) + F.abs(serial)
 
     return (F.abs(chi) + bound(products, of_neighbours)) / 3
