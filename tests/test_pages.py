@@ -204,3 +204,17 @@ def test_number_of_parse_tasks_follows_the_text(spark, monkeypatch):
     found = pages.newest_usable_pages(spark.createDataFrame(rows, PAGE_SCHEMA).coalesce(1))
     assert found.count() == 100
     assert found.rdd.getNumPartitions() == 51
+
+
+@pytest.mark.parametrize(("html", "status"), [
+    (None, "empty"), ("", "empty"), (" \n\t ", "empty"), ("null", "empty"), ("\n null\r\n", "empty"),
+    ("null and more", "ok"), ("nullnull", "ok"), ("\u00a0", "ok"), ("null\u2028", "ok"), (" \n Just a moment", "blocked"),
+])
+def test_pages_without_text_are_empty(spark, html, status):
+    page = spark.createDataFrame([(1, "site/page.html", dt.datetime(2021, 1, 1, tzinfo=UTC), html)], PAGE_SCHEMA)
+    assert [r["status"] for r in pages.page_triage(page).collect()] == [status]
+
+
+def test_triage_does_not_rewrite_the_text_of_pages(spark):
+    page = spark.createDataFrame([(1, "site/page.html", dt.datetime(2021, 1, 1, tzinfo=UTC), "<p>")], PAGE_SCHEMA)
+    assert "regexp_replace" not in pages.page_triage(page)._jdf.queryExecution().toString()
