@@ -75,9 +75,12 @@ def by_game(events: DataFrame, landed: DataFrame) -> DataFrame:
     return events.repartition(max(tasks, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "game_id")
 
 
-def newest_snapshots(match_events: DataFrame) -> DataFrame:
+def newest_snapshots(match_events: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """Rows of each game's newest snapshot, one row per (game_id, id).
 
+    With ``games``, only of the games whose ``game_id`` it lists; events of all others are
+    dropped where they are read, before any event crosses the network.
+
     The newest-poll table has one small row per game; after a row-count
     check it is broadcast, so the semi-join filters polls where they are read
     and only the kept snapshot rows cross the network (a larger table falls
@@ -86,7 +89,9 @@ def newest_snapshots(match_events: DataFrame) -> DataFrame:
     game_id, which later per-game windows and aggregates reuse without
     another shuffle.
     """
-    polls = dims.bounded_broadcast(newest_polls(match_events))
+    newest = newest_polls(match_events)
+    wanted = newest if games is None else newest.join(games, "game_id", "left_semi")
+    polls = dims.bounded_broadcast(wanted, source=newest)
     snap = match_events.join(polls, ["game_id", "fetched_at"], "left_semi")
     return by_game(snap, match_events).dropDuplicates(["game_id", "id"])
 
@@ -132,8 +137,8 @@ def match_event_table(
     """The 27-column event table of each scheduled game's newest snapshot, with names and keys."""
     from pitchframe.plans.schedules import events_schedule
 
-    snap = with_optional_fields(newest_snapshots(match_events))
     sched = events_schedule(fixtures, league_catalog, team_aliases).select("game_id", "league", "season", "game")
+    snap = with_optional_fields(newest_snapshots(match_events, sched.select("game_id")))
     heads = _head_names(match_heads, team_aliases)
     joined = snap.join(sched, "game_id").join(heads, ["game_id", "fetched_at"], "left")
     team = F.when(F.col("team_id") == F.col("_home_id"), F.col("_home")).when(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchframe.plans import elo, events, ratings, schedules, xg
 
@@ -193,6 +194,23 @@ def test_match_event_table(spark, feed):
     assert len(got[0]) == len(events.EVENT_TABLE_COLUMNS)
 
 
+def test_events_of_unscheduled_games_never_move(spark, feed, monkeypatch):
+    moved, by_game = [], events.by_game
+    monkeypatch.setattr(events, "by_game", lambda rows, landed: moved.append(rows) or by_game(rows, landed))
+    events.match_event_table(*feed)
+    assert [{r["game_id"] for r in rows.collect()} for rows in moved] == [{1}]
+
+
+def test_newest_snapshots_of_listed_games(spark, feed):
+    ev = feed[0].unionByName(feed[0].limit(1).withColumn("game_id", F.lit(None).cast("bigint")))
+    games = spark.createDataFrame([(1,), (1,), (None,), (77,)], "game_id bigint")
+    listed = sorted((r["game_id"], r["id"], r["fetched_at"]) for r in events.newest_snapshots(ev, games).collect())
+    every = sorted((r["game_id"], r["id"], r["fetched_at"]) for r in events.newest_snapshots(ev).collect())
+    assert [key[:2] for key in listed] == [(1, 1), (1, 2), (1, 3)]
+    assert [key[:2] for key in every] == [(1, 1), (1, 2), (1, 3), (2, 1)]
+    assert listed == every[:3]
+
+
 def test_match_selection_fails_only_when_nothing_is_scheduled(spark, feed):
     ev, _, fixtures, _, _ = feed
     got = events.match_selection(spark, ev, fixtures, [1, 2, 77])
