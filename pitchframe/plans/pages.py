reference_lineups: move pages, lineups and table cells fewer times

Symptom: The lineup job moved 144 MB between tasks for 0.01 GB of input.
Evidence: Page text moved twice, lineup rows three times. Cells of the summary tables were parted by column to get their names, then gathered again by player.
Fix: Chosen page ids are broadcast up to a fixed number of pages (200,000), so page text moves once; beyond that it moves twice, as before. Lineups keep one key, cells of other tables stay behind, and column names come with the table's rows.
Effect: at 1 GB of input CPU 1200 -> 1161 s, shuffle 1.42 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 455 -> 416 MB; at 6 GB of input CPU 5821 -> 5449 s, shuffle 9.25 -> 6.27 GB, spill 2.41 -> 1.80 GB, read 1.09 -> 1.09 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 1178 -> 1160 MB; with hot keys, at 1 GB of input CPU 1172 -> 1074 s, shuffle 1.42 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 455 -> 416 MB.

@@ -126,16 +126,17 @@ def newest_usable_pages(html_pages: DataFrame) -> DataFrame:
     The newest page per path is chosen on slim columns (path, time, id) with
     an aggregate that Spark combines map-side, so a path fetched very many
     times never lands whole in one task and no page text is shuffled for
-    it.  The usable pages are then semi-joined to the chosen page ids.  The
-    join strategy is left to Spark: a broadcast when the planner's size
-    estimate or adaptive execution's runtime size allows it, else a shuffle
-    on the page id, which is unique per page and so spreads evenly.
+    it.  The usable pages are then semi-joined to the chosen page ids.  Up to
+    a fixed number of pages the ids are broadcast, so that page text moves only
+    once, to the tasks that parse it.  Beyond that the join shuffles on the
+    page id, which is unique per page and so spreads evenly.
     """
     ok = html_pages.filter(page_status(F.col("html"), F.col("path")) == "ok").select(
         "path", "fetched_at", "page_id", "html"
     )
     newest = latest_per_key(ok.select("path", "fetched_at", "page_id"), ["path"], ["fetched_at", "page_id"])
-    return spread_for_python(ok.join(newest.select("page_id"), "page_id", "left_semi"), html_pages)
+    chosen = dims.bounded_broadcast(newest.select("page_id"), source=html_pages)
+    return spread_for_python(ok.join(chosen, "page_id", "left_semi"), html_pages)
 
 
 def usable_reports(html_pages: DataFrame) -> DataFrame:
@@ -215,12 +216,13 @@ def report_games_job(spark: SparkSession, root: str) -> DataFrame:
 def _summary_rows(parts: DataFrame, teams: DataFrame) -> DataFrame:
     """Body cells of each team's summary table with their two-level column names."""
     cells = parts.select("game_id", F.explode("cells").alias("c")).select("game_id", "c.*")
+    # A report has many other tables, whose cells need not move.
+    cells = cells.filter(F.col("table_id").startswith("stats_") & F.col("table_id").endswith("_summary"))
     wanted = teams.select(
         "game_id", "team", "is_home", F.concat(F.lit("stats_"), F.col("team_id"), F.lit("_summary")).alias("table_id")
     )
-    # Spark takes the cells for small and would send them all through the driver; a merge join doesn't.
-    cells = cells.join(wanted.hint("merge"), ["game_id", "table_id"])
-    head = cells.filter(F.col("section") == "thead")
+    # Dealt out by table, as the cells are for their join, so that headers meet their rows without moving again.
+    head = cells.filter(F.col("section") == "thead").repartition("game_id", "table_id")
     header = head.groupBy("game_id", "table_id", "col").agg(
         F.max(F.when(F.col("row") == 0, F.col("text"))).alias("grp"),
         F.max(F.when(F.col("row") == 1, F.col("text"))).alias("stat"),
@@ -228,12 +230,14 @@ def _summary_rows(parts: DataFrame, teams: DataFrame) -> DataFrame:
         "game_id", "table_id", "col",
         F.when(F.coalesce(F.col("grp"), F.lit("")) == "", F.lower("stat"))
         .otherwise(F.lower(F.concat_ws("_", "grp", "stat"))).alias("name"),
-        F.col("stat").alias("stat"),
+        "stat",
     )
-    body = cells.filter(F.col("section") == "tbody")
-    # Headers grow with the pages, too many to send to every task; hence the merge joins.
+    # Spark takes the cells for small and would send them all through the driver; a merge join doesn't.
+    body = cells.filter(F.col("section") == "tbody").join(wanted.hint("merge"), ["game_id", "table_id"])
+    # Headers grow with the pages, too many to send to every task; hence the merge join.
     header_texts = header.groupBy("game_id", "table_id").agg(
-        F.array_sort(F.collect_list(F.struct("col", "stat"))).alias("_hdr")
+        F.array_sort(F.collect_list(F.struct("col", "stat"))).alias("_hdr"),
+        F.map_from_entries(F.collect_list(F.struct("col", "name"))).alias("_names"),
     )
     rows = body.groupBy("game_id", "table_id", "team", "is_home", "row", "row_class").agg(
         F.array_sort(F.collect_list(F.struct("col", F.col("text").alias("stat")))).alias("_cells")
@@ -243,10 +247,13 @@ def _summary_rows(parts: DataFrame, teams: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("game_id", "table_id").orderBy("row")
     rows = rows.withColumn("row_no", F.row_number().over(w).cast("int"))
-    long = rows.select(
-        "game_id", "table_id", "team", "is_home", "row_no", F.explode("_cells").alias("c")
-    ).select("game_id", "table_id", "team", "is_home", "row_no", F.col("c.col").alias("col"), F.col("c.stat").alias("text"))
-    return long.join(header.hint("merge"), ["game_id", "table_id", "col"])
+    # Names come with the table's rows: joined to single cells, they would part the cells of a row.
+    return rows.select(
+        "game_id", "table_id", "team", "is_home", "row_no", "_names", F.explode("_cells").alias("c")
+    ).filter(F.map_contains_key("_names", F.col("c.col"))).select(
+        "game_id", "table_id", "team", "is_home", "row_no", F.col("c.col").alias("col"), F.col("c.stat").alias("text"),
+        F.col("_names")[F.col("c.col")].alias("name"),
+    )
 
 
 def reference_player_match_stats(html_pages: DataFrame, team_aliases: DataFrame) -> DataFrame:
@@ -256,7 +263,8 @@ def reference_player_match_stats(html_pages: DataFrame, team_aliases: DataFrame)
 
 
 def _player_stats(parts: DataFrame, teams: DataFrame) -> DataFrame:
-    long = _summary_rows(parts, teams)
+    # Dealt out by player row first, so that cells are sorted once, apart from the steps that hold whole tables.
+    long = _summary_rows(parts, teams).repartition("game_id", "team", "row_no")
 
     def pick(name: str):
         return F.max(F.when(F.col("name") == name, F.nullif(F.col("text"), F.lit(""))))
@@ -306,29 +314,27 @@ def reference_lineups(html_pages: DataFrame, team_aliases: DataFrame) -> DataFra
     teams = _teams(parts, team_aliases)
     rows = parts.select("game_id", F.explode("lineups").alias("l")).select("game_id", "l.*")
     rows = rows.filter(F.col("block") < 2).withColumn("is_home", F.col("block") == 0)
-    marker = rows.filter(F.col("text") == "Bench").groupBy("game_id", "block").agg(F.min("row").alias("_bench"))
-    players = rows.filter(_is_player()).join(marker, ["game_id", "block"], "left")
-    w = Window.partitionBy("game_id", "block").orderBy("row")
-    players = players.select(
-        "game_id", "is_home",
+    # Lineups keep one key throughout, so that they are dealt out once for all steps up to their team's name.
+    lineup = ["game_id", "is_home"]
+    marker = rows.filter(F.col("text") == "Bench").groupBy(*lineup).agg(F.min("row").alias("_bench"))
+    players = rows.filter(_is_player()).select(
+        *lineup, "row",
         F.col("link").alias("player"),
         F.get(F.col("cells"), 0).try_cast("int").alias("jersey_number"),
+    ).join(marker, lineup, "left")
+    w = Window.partitionBy(*lineup).orderBy("row")
+    players = players.select(
+        *lineup, "player", "jersey_number",
         F.when(F.col("_bench").isNotNull(), F.col("row") < F.col("_bench")).alias("is_starter"),
         F.row_number().over(w).cast("int").alias("row_no"),
-    ).join(teams.select("game_id", "is_home", "team"), ["game_id", "is_home"], "left")
-    stats = _player_stats(parts, teams).select(
-        "game_id", "team", "player", "jersey_number", F.col("minutes").alias("_min")
-    )
-    stats = stats.groupBy("game_id", "team", "player", "jersey_number").agg(F.max("_min").alias("_min"))
-    out = players.join(
-        stats,
-        (players["game_id"] == stats["game_id"]) & players["team"].eqNullSafe(stats["team"])
-        & (players["player"] == stats["player"]) & players["jersey_number"].eqNullSafe(stats["jersey_number"]),
-        "left",
-    )
-    return out.select(
-        players["game_id"], players["team"], players["player"], players["jersey_number"],
-        "is_starter", "row_no", F.coalesce(F.col("_min"), F.lit(0)).alias("minutes_played"),
+    ).join(teams.select(*lineup, "team"), lineup, "left")
+    # Inside a struct, a missing team or number equals another missing one.
+    who = F.struct("team", "jersey_number").alias("_who")
+    minutes = _player_stats(parts, teams).groupBy("game_id", "player", who).agg(F.max("minutes").alias("_min"))
+    players = players.select("game_id", "player", who, "is_starter", "row_no")
+    return players.join(minutes, ["game_id", "player", "_who"], "left").select(
+        "game_id", "_who.team", "player", "_who.jersey_number", "is_starter", "row_no",
+        F.coalesce(F.col("_min"), F.lit(0)).alias("minutes_played"),
     )
 
 

@@ -9,6 +9,7 @@ copy of the same report, and a newer block page at the same path.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pandas as pd
 import pytest
@@ -115,6 +116,48 @@ def test_lineups(spark, landed):
     ]
 
 
+def shuffles_by(frame, *keys: str) -> int:
+    """How often the plan deals rows out by exactly these columns."""
+    plan = re.sub(r"#\d+L?", "", frame._jdf.queryExecution().executedPlan().toString())
+    return plan.count(f"Exchange hashpartitioning({', '.join(keys)}, ")
+
+
+def test_page_text_and_lineups_move_once(spark, landed):
+    # Any table counts as large here, so that Spark alone would join by a shuffle.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        usable = pages.newest_usable_pages(landed[0])
+        assert shuffles_by(usable, "page_id") == 1
+        assert [r["page_id"] for r in usable.collect()] == [1]
+        lineups = pages.reference_lineups(*landed)
+        assert shuffles_by(lineups, "game_id", "block") == 0
+        assert shuffles_by(lineups, "game_id", "table_id", "col") == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lineups_of_odd_reports(spark, landed):
+    # Made up for the test: one game's report at two paths, a cell without a header, a number that
+    # the summary table lacks, a table without a header, and another table with the same players.
+    odd = (
+        report().replace("<td>90</td><td>0</td><td>0</td></tr>", "<td>90</td><td>0</td><td>0</td><td>7</td></tr>", 1)
+        .replace("<td>9</td><td>FW</td>", "<td></td><td>FW</td>")
+        .replace("stats_bbbbbbbb_summary", "stats_bbbbbbbb_passing")
+    )
+    bare = re.sub(r"<thead>.*?</thead>", "", report())
+    rows = [(1, "a/match_1.html", T, odd), (2, "b/match_1.html", T, odd), (3, "match_2.html", T, bare)]
+    got = sorted(
+        (r["game_id"], r["team"], r["player"], r["jersey_number"], r["row_no"], r["minutes_played"])
+        for r in pages.reference_lineups(spark.createDataFrame(rows, PAGE_SCHEMA), landed[1]).collect()
+    )
+    # Each lineup of the doubled report meets both reports' teams.
+    twice = [("Blues", "Di", 1, 1, 0), ("Blues", "Di", 1, 2, 0), ("Reds", "Ann", 1, 1, 90), ("Reds", "Ann", 1, 2, 90),
+             ("Reds", "Bo", 9, 3, 0), ("Reds", "Bo", 9, 4, 0), ("Reds", "Cy", 12, 5, 10), ("Reds", "Cy", 12, 6, 10)]
+    once = [("Blues", "Di", 1, 1, 0), ("Reds", "Ann", 1, 1, 0), ("Reds", "Bo", 9, 2, 0), ("Reds", "Cy", 12, 3, 0)]
+    assert got == sorted([("1", *r) for r in twice + twice] + [("2", *r) for r in once])
+
+
 def test_match_events_in_match_time_order(spark, landed):
     got = [
         (r["seq"], r["team"], r["minute"], r["base_minute"], r["added"], r["match_minute"], r["score"],
